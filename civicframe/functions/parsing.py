@@ -59,7 +59,7 @@ def parse_decimal_comma(c: ColumnOrName, blank_as_zero: bool = True) -> Column:
 def br_date(c: ColumnOrName) -> Column:
     """Read ``d/M/yyyy`` text as a date; impossible dates and other shapes give NULL."""
     c = _col(c)
-    return F.when(c.rlike(BR_DATE_PATTERN), F.try_to_date(c, F.lit(BR_DATE_FORMAT)))
+    return F.when(c.rlike(BR_DATE_PATTERN), F.try_to_date(c, BR_DATE_FORMAT))
 
 
 def br_timestamp(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:

@@ -22,7 +22,7 @@ aggregation buffer, which cannot spill: one asset type holding a third of a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -218,6 +218,7 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     max_task_values: int = DEFAULT_MAX_TASK_VALUES,
+    extra_aggs: dict[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``keys``.
 
@@ -228,23 +229,34 @@ def exact_quantiles(
     One small job measures the groups (rows and approximate distinct values);
     groups whose distinct values fit ``max_task_values`` are ranked directly
     and larger ones are narrowed by bracket refinement first.
+
+    ``extra_aggs`` maps output names to functions of the (double, non-NULL)
+    value column, e.g. ``{"stddev": F.stddev_samp}``; they are computed in the
+    same aggregation that measures the groups.
     """
     names = list(names) if names is not None else [f"q{int(round(p * 100))}" for p in probs]
     df, gk = group_keys(df, keys)
     vals = numeric_values(df, gk, value)
+    extra = [fn(F.col(V)).alias(name) for name, fn in (extra_aggs or {}).items()]
     sizes = vals.groupBy(*gk).agg(
-        F.count(F.lit(1)).alias("__n"), F.approx_count_distinct(V).alias("__d")
+        F.count(F.lit(1)).alias("__n"), F.approx_count_distinct(V).alias("__d"), *extra
     )
+
+    def finish(result: DataFrame) -> DataFrame:
+        if extra_aggs:
+            result = join_on_keys(result, sizes.select(*gk, *extra_aggs), gk)
+        return drop_const_key(result)
+
     widest = sizes.agg(F.max("__d")).first()[0]
     if widest is None or widest <= max_task_values:
-        return drop_const_key(_direct(vals, gk, probs, names))
+        return finish(_direct(vals, gk, probs, names))
     small = sizes.where(F.col("__d") <= max_task_values).select(*gk)
     large = sizes.where(F.col("__d") > max_task_values).select(*gk, "__n")
     direct = _direct(join_on_keys(vals, small, gk, "left_semi"), gk, probs, names)
     bracketed = _bracketed(
         join_on_keys(vals, large.select(*gk), gk, "left_semi"), gk, large, probs, names, max_task_values
     )
-    return drop_const_key(direct.unionByName(bracketed))
+    return finish(direct.unionByName(bracketed))
 
 
 def approx_quantiles(

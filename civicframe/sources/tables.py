@@ -53,7 +53,9 @@ def collapse_copies(df: DataFrame, name: str, columns: list[str] | None = None)
     (the key is always kept), which keeps the shuffle narrow.
     """
     keys = list(COPY_KEYS[name])
-    if columns is not None:
-        keep = list(dict.fromkeys(keys + list(columns)))
-        df = df.select(*keep)
-    return df.dropDuplicates(keys)
+    if columns is None:
+        return df.dropDuplicates(keys)
+    # Copies agree on every column, so a distinct over the key plus the kept
+    # columns equals de-duplication on the key, and plans as a hash aggregate.
+    keep = list(dict.fromkeys(keys + list(columns)))
+    return df.select(*keep).distinct()
