@@ -103,21 +103,30 @@ def candidate_ages(filings: DataFrame) -> DataFrame:
     return present.withColumn("age", age_in_year("birth_date", AGE_YEAR).cast("double"))
 
 
-def candidates_before_age_cap(
+def candidates_with_age(
     filings: DataFrame,
     genders: Sequence[str] = KEPT_GENDERS,
     excluded_education: Sequence[str] = EXCLUDED_EDUCATION,
     excluded_races: Sequence[str] = EXCLUDED_RACES,
 ) -> DataFrame:
-    """Cleaned candidate rows up to the plausibility filter, before the age cap."""
+    """Scoped filings after the small-group filters and recodes, with the parsed age.
+
+    Rows without a birth date are gone; ``age`` is NULL when the date does not
+    parse. No plausibility filter has been applied yet.
+    """
     df = candidate_ages(filings).where(
         F.col("gender").isin(list(genders))
         & ~F.col("education").isin(list(excluded_education))
         & ~F.col("race").isin(list(excluded_races))
     )
+    df = df.withColumn("marital_raw", F.col("marital_status"))
     df = df.withColumn("marital_status", merge_marital_status("marital_status"))
-    df = df.withColumn("incumbent", incumbent_flag("occupation"))
-    return df.where(F.col("age") < MAX_PLAUSIBLE_AGE)
+    return df.withColumn("incumbent", incumbent_flag("occupation"))
+
+
+def candidates_before_age_cap(filings: DataFrame, *args, **kwargs) -> DataFrame:
+    """Cleaned candidate rows up to the plausibility filter (age < 232), before the age cap."""
+    return candidates_with_age(filings, *args, **kwargs).where(F.col("age") < MAX_PLAUSIBLE_AGE)
 
 
 def age_fence(df: DataFrame) -> DataFrame:
@@ -130,13 +139,15 @@ def clean_candidates_df(
     genders: Sequence[str] = KEPT_GENDERS,
     excluded_education: Sequence[str] = EXCLUDED_EDUCATION,
     excluded_races: Sequence[str] = EXCLUDED_RACES,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Raw filings → one cleaned row per first-round councillor candidacy.
 
     Filters scope and small groups, recodes marital status and incumbency,
     computes the age, caps it at the whole-column upper fence (upper side
     only, fence computed before outcome filtering), bands the capped age and
-    turns the outcome into an elected flag.
+    turns the outcome into an elected flag. ``extra_columns`` appends working
+    columns such as ``marital_raw`` (the label before the merge) or ``outcome``.
     """
     df = candidates_before_age_cap(filings, genders, excluded_education, excluded_races)
     fence = age_fence(df).select(F.col("upper_bound").alias("__age_cap"))
@@ -161,6 +172,7 @@ def clean_candidates_df(
         F.col("age").cast("double").alias("age"),
         "age_band",
         outcome_flag("outcome").alias("elected"),
+        *extra_columns,
     )
 
 
@@ -317,7 +329,7 @@ def cohort_rates(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, raw exports registered as views under their
 # table names). Tests compare the jobs above with these statements.
 
-CLEAN_CANDIDATES_BEFORE_CAP_SQL = """
+CANDIDATES_WITH_AGE_SQL = """
 SELECT NM_TIPO_ELEICAO AS election_type, CD_ELEICAO AS election_id, SG_UF AS state,
        SG_UE AS unit_id, NM_UE AS unit_name, SQ_CANDIDATO AS candidate_id,
        DS_GENERO AS gender, DS_GRAU_INSTRUCAO AS education,
@@ -327,7 +339,7 @@ SELECT NM_TIPO_ELEICAO AS election_type, CD_ELEICAO AS election_id, SG_UF AS sta
        coalesce(DS_OCUPACAO = 'VEREADOR', false) AS incumbent,
        CAST(2025 - year(CASE WHEN regexp_full_match(DT_NASCIMENTO, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
                              THEN try_strptime(DT_NASCIMENTO, '%d/%m/%Y') END) AS DOUBLE) AS age,
-       DS_SIT_TOT_TURNO AS outcome
+       DS_SIT_TOT_TURNO AS outcome, DS_ESTADO_CIVIL AS marital_raw
 FROM (SELECT DISTINCT * FROM candidate_filings
       WHERE TRY_CAST(trim(NR_TURNO) AS INTEGER) = 1
         AND DS_ELEICAO = 'Eleições Municipais 2024' AND DS_CARGO = 'VEREADOR') s
@@ -335,8 +347,10 @@ WHERE DT_NASCIMENTO IS NOT NULL AND DT_NASCIMENTO <> ''
   AND DS_GENERO IN ('MASCULINO', 'FEMININO')
   AND DS_GRAU_INSTRUCAO <> 'ANALFABETO'
   AND DS_COR_RACA NOT IN ('INDÍGENA', 'AMARELA', 'NÃO INFORMADO')
-  AND CAST(2025 - year(CASE WHEN regexp_full_match(DT_NASCIMENTO, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                           THEN try_strptime(DT_NASCIMENTO, '%d/%m/%Y') END) AS DOUBLE) < 232
+"""
+
+CLEAN_CANDIDATES_BEFORE_CAP_SQL = f"""
+SELECT * FROM ({CANDIDATES_WITH_AGE_SQL}) a WHERE age < 232
 """
 
 CLEAN_CANDIDATES_SQL = f"""
