@@ -163,17 +163,9 @@ def _refine(vals: DataFrame, gk: list[str], brackets: DataFrame, max_task_values
     return brackets
 
 
-def _bracketed(
-    vals: DataFrame,
-    gk: list[str],
-    sizes: DataFrame,
-    probs: Sequence[float],
-    names: Sequence[str],
-    max_task_values: int,
-) -> DataFrame:
-    """Exact quantiles of large groups by refined value brackets (see module doc)."""
+def _bracketed_ranks(vals: DataFrame, gk: list[str], targets: DataFrame, max_task_values: int) -> DataFrame:
+    """Values at target ranks of large groups by refined brackets; targets has gk, __r, __n."""
     checkpoint_dir(vals.sparkSession)
-    targets = _targets(sizes, gk, probs)
     brackets = targets.select(
         *gk,
         "__r",
@@ -194,9 +186,40 @@ def _bracketed(
         "__end",
         F.col("__below") + F.sum(C).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     ).withColumn("__start", F.col("__end") - F.col(C))
-    at_rank = ranked.where((F.col("__start") <= F.col("__r")) & (F.col("__r") < F.col("__end"))).select(
+    return ranked.where((F.col("__start") <= F.col("__r")) & (F.col("__r") < F.col("__end"))).select(
         *bk, F.col(V).alias("__x")
     )
+
+
+def _direct_ranks(vals: DataFrame, gk: list[str], targets: DataFrame) -> DataFrame:
+    """Values at target ranks of groups small enough to rank in one task."""
+    counted = vals.groupBy(*gk, V).agg(F.count(F.lit(1)).alias(C))
+    w = Window.partitionBy(*gk).orderBy(V)
+    ranked = counted.withColumn(
+        "__end", F.sum(C).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn("__start", F.col("__end") - F.col(C))
+    joined = join_on_keys(ranked, targets.select(*gk, "__r"), gk)
+    return joined.where((F.col("__start") <= F.col("__r")) & (F.col("__r") < F.col("__end"))).select(
+        *gk, "__r", F.col(V).alias("__x")
+    )
+
+
+def _bracketed(
+    vals: DataFrame,
+    gk: list[str],
+    sizes: DataFrame,
+    probs: Sequence[float],
+    names: Sequence[str],
+    max_task_values: int,
+) -> DataFrame:
+    """Exact quantiles of large groups by refined value brackets (see module doc)."""
+    targets = _targets(sizes, gk, probs)
+    at_rank = _bracketed_ranks(vals, gk, targets, max_task_values)
+    return _assemble(targets, at_rank, gk, probs, names)
+
+
+def _assemble(targets: DataFrame, at_rank: DataFrame, gk: list[str], probs, names) -> DataFrame:
+    bk = gk + ["__r"]
     sized = join_on_keys(targets, at_rank, bk, "left")
     aggs = [F.first("__n").alias("__n")]
     for i, p in enumerate(probs):
@@ -211,6 +234,41 @@ def _bracketed(
     return picked.select(*out)
 
 
+def value_at_rank(
+    vals: DataFrame,
+    keys: Sequence[str],
+    targets: DataFrame,
+    max_task_values: int = DEFAULT_MAX_TASK_VALUES,
+) -> DataFrame:
+    """Exact order statistics: per group, the value at each 0-based ascending rank.
+
+    ``vals`` holds the keys and the double value column ``V`` (see
+    ``numeric_values``); ``targets`` holds the keys and ``__r``, any number of
+    ranks per group. Returns the target rows with the value as ``__x``.
+    Groups too wide for one task are narrowed by bracket refinement.
+    """
+    gk = list(keys)
+    sizes = vals.groupBy(*gk).agg(F.count(F.lit(1)).alias("__n"), F.approx_count_distinct(V).alias("__d"))
+    widest = sizes.agg(F.max("__d")).first()[0]
+    tgt = join_on_keys(targets, sizes.select(*gk, "__n", "__d"), gk)
+    if widest is None or widest <= max_task_values:
+        picked = _direct_ranks(vals, gk, tgt)
+    else:
+        small = sizes.where(F.col("__d") <= max_task_values).select(*gk)
+        large = sizes.where(F.col("__d") > max_task_values).select(*gk)
+        picked = _direct_ranks(
+            join_on_keys(vals, small, gk, "left_semi"), gk, join_on_keys(tgt, small, gk, "left_semi")
+        ).unionByName(
+            _bracketed_ranks(
+                join_on_keys(vals, large, gk, "left_semi"),
+                gk,
+                join_on_keys(tgt, large, gk, "left_semi"),
+                max_task_values,
+            )
+        )
+    return join_on_keys(targets, picked, gk + ["__r"], "left")
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -48,12 +48,27 @@ def normalise(rows, digits: int = 9):
     return sorted(out, key=_key)
 
 
-def assert_same(spark_df, folder: str, sql: str, digits: int = 9):
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    return x == y
+
+
+def assert_same(spark_df, folder: str, sql: str, digits: int = 7, rel: float = 1e-9):
+    """Same columns and, after an order-insensitive sort, the same rows.
+
+    Rows are sorted on values rounded to ``digits`` significant digits and
+    compared with a relative tolerance, so floating-point results that
+    differ only in the last bits still match.
+    """
     cols, expected = duck(folder, sql)
     got_cols = spark_df.columns
     assert [c.lower() for c in got_cols] == [c.lower() for c in cols], (got_cols, cols)
     got = [tuple(r) for r in spark_df.collect()]
-    a, b = normalise(got, digits), normalise(expected, digits)
+    a = sorted(((normalise([r], digits)[0], normalise([r], 17)[0]) for r in got), key=lambda t: _key(t[0]))
+    b = sorted(((normalise([r], digits)[0], normalise([r], 17)[0]) for r in expected), key=lambda t: _key(t[0]))
     assert len(a) == len(b), (len(a), len(b))
-    for x, y in zip(a, b):
-        assert x == y, (x, y)
+    for (_, x), (_, y) in zip(a, b):
+        assert _close(x, y, rel), (x, y)
