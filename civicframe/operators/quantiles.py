@@ -303,7 +303,7 @@ def exact_quantiles(
     def finish(result: DataFrame) -> DataFrame:
         if extra_aggs:
             result = join_on_keys(result, sizes.select(*gk, *extra_aggs), gk)
-        return drop_const_key(result)
+        return result if keys else drop_const_key(result)
 
     widest = sizes.agg(F.max("__d")).first()[0]
     if widest is None or widest <= max_task_values:
@@ -335,6 +335,5 @@ def approx_quantiles(
     vals = numeric_values(df, gk, value)
     q = F.percentile_approx(V, list(probs), accuracy)
     out = vals.groupBy(*gk).agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
-    return drop_const_key(
-        out.select(*gk, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])
-    )
+    out = out.select(*gk, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])
+    return out if keys else drop_const_key(out)

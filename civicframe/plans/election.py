@@ -233,7 +233,9 @@ def wealth_total(
     )
 
 
-def candidacy_table_df(candidates: DataFrame, seats: DataFrame, wealth: DataFrame) -> DataFrame:
+def candidacy_table_df(
+    candidates: DataFrame, seats: DataFrame, wealth: DataFrame, extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """Join candidates to seats (unit, election) and wealth (unit, candidate).
 
     Candidates without a seat row or without surviving assets drop out.
@@ -257,6 +259,7 @@ def candidacy_table_df(candidates: DataFrame, seats: DataFrame, wealth: DataFram
         "incumbent",
         "seats",
         "elected",
+        *extra_columns,
     )
 
 

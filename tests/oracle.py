@@ -67,8 +67,8 @@ def assert_same(spark_df, folder: str, sql: str, digits: int = 7, rel: float = 1
     got_cols = spark_df.columns
     assert [c.lower() for c in got_cols] == [c.lower() for c in cols], (got_cols, cols)
     got = [tuple(r) for r in spark_df.collect()]
-    a = sorted(((normalise([r], digits)[0], normalise([r], 17)[0]) for r in got), key=lambda t: _key(t[0]))
-    b = sorted(((normalise([r], digits)[0], normalise([r], 17)[0]) for r in expected), key=lambda t: _key(t[0]))
+    a = sorted(((normalise([r], digits)[0], normalise([r], 17)[0]) for r in got), key=lambda t: (_key(t[0]), _key(t[1])))
+    b = sorted(((normalise([r], digits)[0], normalise([r], 17)[0]) for r in expected), key=lambda t: (_key(t[0]), _key(t[1])))
     assert len(a) == len(b), (len(a), len(b))
     for (_, x), (_, y) in zip(a, b):
         assert _close(x, y, rel), (x, y)
