@@ -26,22 +26,29 @@ def _nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def latest_rank(stamp: str, tiebreak: Sequence[str]) -> Column:
-    """A struct whose minimum is the newest row: negated stamp, then tie columns NULL last."""
-    parts = [(-F.unix_micros(F.col(stamp))).alias("__stamp")]
+def latest_rank(stamp: str, tiebreak: Sequence[str], numeric_stamp: bool = False) -> Column:
+    """A struct whose minimum is the newest row: negated stamp, then tie columns NULL last.
+
+    The stamp is a timestamp, or with ``numeric_stamp`` a number such as a batch id.
+    """
+    value = F.col(stamp).cast("long") if numeric_stamp else F.unix_micros(F.col(stamp))
+    parts = [(-value).alias("__stamp")]
     for i, t in enumerate(tiebreak):
         parts += [F.col(t).isNull().alias(f"__n{i}"), F.col(t).alias(f"__t{i}")]
     return F.struct(*parts)
 
 
-def merge_latest(df: DataFrame, keys: Sequence[str], stamp: str, tiebreak: Sequence[str]) -> DataFrame:
+def merge_latest(
+    df: DataFrame, keys: Sequence[str], stamp: str, tiebreak: Sequence[str], numeric_stamp: bool = False
+) -> DataFrame:
     """Keep the newest row per key (greatest stamp, then smallest tie columns, NULL last).
 
     One aggregation per key: each row's rank struct and payload are combined
     with ``min``, partially on the map side, so no key's rows are gathered.
     """
     payload = [c for c in df.columns if c not in keys]
-    best = F.min(F.struct(latest_rank(stamp, tiebreak).alias("__rank"), *[F.col(c) for c in payload]))
+    rank = latest_rank(stamp, tiebreak, numeric_stamp)
+    best = F.min(F.struct(rank.alias("__rank"), *[F.col(c) for c in payload]))
     out = df.groupBy(*keys).agg(best.alias("__best"))
     return out.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload]).select(*df.columns)
 
