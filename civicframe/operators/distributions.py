@@ -143,9 +143,10 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from minimum to maximum.
 
     Bandwidth is Scott's rule, ``stddev_samp * m^(-1/5)``; the curve has unit
-    area. Each grid point's sum over all values is one aggregate column, so
-    the whole curve is one pass over the (value, count) pairs without
-    multiplying rows. Fewer than two values or no spread gives no rows.
+    area. Equal values are counted once, then each distinct value yields one
+    kernel term per grid point, and the terms are summed per point with
+    map-side combining, so every task sends at most one partial sum per point.
+    Fewer than two values or no spread gives no rows.
     """
     vals = _vals(df, [], value)
     stats = vals.agg(
@@ -158,25 +159,22 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     counted = vals.groupBy("__v").agg(F.count(F.lit(1)).alias("__c"))
     joined = counted.crossJoin(F.broadcast(stats))
     step = (F.col("__max") - F.col("__min")) / F.lit(points - 1)
-    sums = []
-    for k in range(points):
-        x = F.col("__min") + F.lit(k) * step
-        z = (x - F.col("__v")) / F.col("__h")
-        sums.append(F.sum(F.col("__c") * F.exp(-(z * z) / 2)).alias(f"s{k}"))
-    agg = joined.groupBy("__m", "__h", "__min", "__max").agg(*sums)
-    norm = F.col("__m") * F.col("__h") * F.lit(math.sqrt(2 * math.pi))
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("point"),
-                (F.col("__min") + F.lit(k) * step).alias("x"),
-                (F.col(f"s{k}") / norm).alias("density"),
-            )
-            for k in range(points)
-        ]
+    terms = F.transform(
+        F.sequence(F.lit(0), F.lit(points - 1)),
+        lambda k: F.struct(
+            k.alias("point"),
+            (F.col("__c") * F.exp(-F.pow((F.col("__min") + k * step - F.col("__v")) / F.col("__h"), 2) / 2)).alias(
+                "term"
+            ),
+        ),
     )
-    return agg.select(F.explode(rows).alias("__p")).select(
-        F.col("__p.point").cast("int").alias("point"), "__p.x", "__p.density"
+    exploded = joined.select("__m", "__h", "__min", "__max", F.inline(terms))
+    sums = exploded.groupBy("point", "__m", "__h", "__min", "__max").agg(F.sum("term").alias("__s"))
+    norm = F.col("__m") * F.col("__h") * F.lit(math.sqrt(2 * math.pi))
+    return sums.select(
+        F.col("point").cast("int").alias("point"),
+        (F.col("__min") + F.col("point") * step).alias("x"),
+        (F.col("__s") / norm).alias("density"),
     )
 
 

@@ -31,6 +31,7 @@ def group_dispersion(
     lower_floor: float | None = 0.0,
     prefix: str | None = None,
     max_task_values: int = DEFAULT_MAX_TASK_VALUES,
+    distinct_bound: int | None = None,
 ) -> DataFrame:
     """Quartiles, sample standard deviation, IQR and fences per group.
 
@@ -45,6 +46,7 @@ def group_dispersion(
         ["q1", "median", "q3"],
         max_task_values=max_task_values,
         extra_aggs={"stddev": F.stddev_samp},
+        distinct_bound=distinct_bound,
     )
     iqr = F.col("q3") - F.col("q1")
     lower = F.col("q1") - F.lit(k) * iqr
@@ -184,12 +186,15 @@ def box_stats(
     value: str,
     k: float = 1.5,
     max_task_values: int = DEFAULT_MAX_TASK_VALUES,
+    distinct_bound: int | None = None,
 ) -> DataFrame:
     """Box-plot figures per group: quartiles, unfloored fences, whiskers and outliers.
 
     Whiskers are the most extreme observed values inside the fences.
     """
-    stats = group_dispersion(df, keys, value, k=k, lower_floor=None, max_task_values=max_task_values)
+    stats = group_dispersion(
+        df, keys, value, k=k, lower_floor=None, max_task_values=max_task_values, distinct_bound=distinct_bound
+    )
     rows, gk = group_keys(df.select(*keys, value), keys)
     st, _ = group_keys(stats, keys)
     v = _value(value)

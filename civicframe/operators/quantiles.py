@@ -277,6 +277,7 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     max_task_values: int = DEFAULT_MAX_TASK_VALUES,
     extra_aggs: dict[str, Callable[[Column], Column]] | None = None,
+    distinct_bound: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``keys``.
 
@@ -291,6 +292,10 @@ def exact_quantiles(
     ``extra_aggs`` maps output names to functions of the (double, non-NULL)
     value column, e.g. ``{"stddev": F.stddev_samp}``; they are computed in the
     same aggregation that measures the groups.
+
+    ``distinct_bound`` states a known upper bound on distinct values per group
+    (ages in whole years, say). When it fits one task the measuring job is
+    skipped and the plan stays lazy.
     """
     names = list(names) if names is not None else [f"q{int(round(p * 100))}" for p in probs]
     df, gk = group_keys(df, keys)
@@ -305,6 +310,8 @@ def exact_quantiles(
             result = join_on_keys(result, sizes.select(*gk, *extra_aggs), gk)
         return result if keys else drop_const_key(result)
 
+    if distinct_bound is not None and distinct_bound <= max_task_values:
+        return finish(_direct(vals, gk, probs, names))
     widest = sizes.agg(F.max("__d")).first()[0]
     if widest is None or widest <= max_task_values:
         return finish(_direct(vals, gk, probs, names))

@@ -9,8 +9,9 @@ from civicframe.functions import EDUCATION_ORDER, category_position, merge_marit
 from civicframe.operators.aggregates import value_counts, value_proportions
 from civicframe.operators.distributions import histogram_fixed_width
 from civicframe.operators.keys import join_on_keys
-from civicframe.operators.outliers import box_stats, group_outlier_counts
+from civicframe.operators.outliers import box_stats, group_dispersion, group_outlier_counts
 from civicframe.plans.election import (
+    AGE_DISTINCT_BOUND,
     CLEAN_CANDIDATES_BEFORE_CAP_SQL,
     CLEAN_CANDIDATES_SQL,
     WEALTH_PER_CANDIDATE_SQL,
@@ -31,7 +32,8 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 def age_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-column age quartiles, fences and outlier counts behind the age cap."""
     ages = candidates_before_age_cap(read_candidates(spark, folder))
-    return group_outlier_counts(ages, [], "age").select(
+    stats = group_dispersion(ages, [], "age", distinct_bound=AGE_DISTINCT_BOUND)
+    return group_outlier_counts(ages, [], "age", stats=stats).select(
         "q1", "median", "q3", "stddev", "iqr", "lower_bound", "upper_bound", "lower_outliers", "upper_outliers"
     )
 
@@ -39,7 +41,7 @@ def age_dispersion(spark: SparkSession, folder: str) -> DataFrame:
 def age_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures of parsed ages before the plausibility filter and the cap."""
     ages = candidates_with_age(read_candidates(spark, folder)).where(F.col("age").isNotNull())
-    return box_stats(ages, [], "age").select(
+    return box_stats(ages, [], "age", distinct_bound=AGE_DISTINCT_BOUND).select(
         F.col("n").cast("bigint").alias("n"),
         "q1",
         "median",

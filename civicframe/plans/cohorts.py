@@ -17,7 +17,9 @@ from civicframe.operators.distributions import (
 )
 from civicframe.operators.keys import join_on_keys
 from civicframe.operators.quantiles import approx_quantiles, exact_quantiles
+from civicframe.session import checkpoint_dir
 from civicframe.plans.election import (
+    materialized_cohorts,
     CANDIDACY_TABLE_SQL,
     CLEAN_ASSETS_SQL,
     CLEAN_CANDIDATES_SQL,
@@ -29,7 +31,7 @@ from civicframe.plans.election import (
     clean_assets,
     clean_candidates,
     clean_seats,
-    cohort_rates,
+    materialized_candidacies,
     wealth_per_candidate,
 )
 
@@ -43,13 +45,13 @@ def outcome_cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
 def rate_wealth_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of elected rate and median wealth for incumbent and other cohorts."""
     return correlation_by_cohort(
-        cohort_rates(spark, folder), "incumbent", "elected_rate", "median_wealth", cohorts=[True, False]
+        materialized_cohorts(spark, folder), "incumbent", "elected_rate", "median_wealth", cohorts=[True, False]
     )
 
 
 def race_wealth_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per race: candidacies, exact median wealth, winners and share elected."""
-    c = candidacy_table(spark, folder)
+    c = materialized_candidacies(spark, folder)
     counts = c.groupBy("race").agg(
         F.count(F.lit(1)).alias("candidacies"), F.count_if(F.col("elected")).alias("elected")
     )
@@ -72,9 +74,10 @@ def education_mean_wealth(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per state: municipalities, candidacies, winners and exact median wealth."""
+    checkpoint_dir(spark)
     c = candidacy_table_df(
         clean_candidates(spark, folder), clean_seats(spark, folder), wealth_per_candidate(spark, folder), ["state"]
-    )
+    ).checkpoint(eager=True)
     counts = c.groupBy("state").agg(
         F.count_distinct("unit_id").alias("units"),
         F.count(F.lit(1)).alias("candidacies"),
@@ -120,33 +123,33 @@ def unit_competition(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_wealth_points(spark: SparkSession, folder: str) -> DataFrame:
     """Scatter points of median wealth against elected rate per incumbency, merged and counted."""
-    out = xy_points(cohort_rates(spark, folder), "median_wealth", "elected_rate", "incumbent", "cohorts")
+    out = xy_points(materialized_cohorts(spark, folder), "median_wealth", "elected_rate", "incumbent", "cohorts")
     return out.select("incumbent", "median_wealth", "elected_rate", F.col("cohorts").cast("bigint"))
 
 
 def rate_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Ten equal-width bins of cohort elected rate."""
-    return histogram_fixed_bins(cohort_rates(spark, folder), "elected_rate", bins)
+    return histogram_fixed_bins(materialized_cohorts(spark, folder), "elected_rate", bins)
 
 
 def wealth_histogram_auto(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of cohort median wealth with the bin count chosen from the data."""
-    return histogram_auto(cohort_rates(spark, folder), "median_wealth")
+    return histogram_auto(materialized_cohorts(spark, folder), "median_wealth")
 
 
 def wealth_histogram_by_race(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     """Per race, a probability histogram of cohort median wealth over the race's own range."""
-    return histogram_by_cohort(cohort_rates(spark, folder), "median_wealth", "race", bins, "probability")
+    return histogram_by_cohort(materialized_cohorts(spark, folder), "median_wealth", "race", bins, "probability")
 
 
 def wealth_density(spark: SparkSession, folder: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of cohort median wealth on a 200-point grid."""
-    return density_curve(cohort_rates(spark, folder), "median_wealth", points)
+    return density_curve(materialized_cohorts(spark, folder), "median_wealth", points)
 
 
 def approx_cohort_rates(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Cohort rates with an approximate median wealth (bounded memory per cohort)."""
-    c = candidacy_table(spark, folder)
+    c = materialized_candidacies(spark, folder)
     keys = list(COHORT_KEYS)
     counts = c.groupBy(*keys).agg(
         F.count("candidate_id").alias("candidates"), F.count_if(F.col("elected")).alias("elected_count")

@@ -25,6 +25,7 @@ from civicframe.functions import (
 from civicframe.operators.keys import join_on_keys
 from civicframe.operators.outliers import drop_group_outliers, group_dispersion
 from civicframe.operators.quantiles import exact_quantiles
+from civicframe.session import checkpoint_dir
 from civicframe.sources.tables import (
     ASSETS,
     CANDIDATES,
@@ -46,6 +47,9 @@ FIRST_ROUND = 1
 AGE_YEAR = 2024
 # Plausibility limit for ages: typing errors put birth years centuries back.
 MAX_PLAUSIBLE_AGE = 232
+# Ages come from four-digit years, so a column of ages holds at most this
+# many distinct values and always fits one task.
+AGE_DISTINCT_BOUND = 10_000
 
 # Small groups the study leaves out of the cohorts; overridable per run.
 KEPT_GENDERS = ("MASCULINO", "FEMININO")
@@ -131,7 +135,7 @@ def candidates_before_age_cap(filings: DataFrame, *args, **kwargs) -> DataFrame:
 
 def age_fence(df: DataFrame) -> DataFrame:
     """Whole-column age dispersion (one row) that sets the age cap."""
-    return group_dispersion(df, [], "age")
+    return group_dispersion(df, [], "age", distinct_bound=AGE_DISTINCT_BOUND)
 
 
 def clean_candidates_df(
@@ -324,9 +328,26 @@ def candidacy_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def materialized_candidacies(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidacy table written to the shared checkpoint folder.
+
+    Cohort jobs read the candidacy table more than once (group measurement,
+    then the aggregation itself); checkpointing it once keeps the asset and
+    filing pipelines from running again and cuts the lineage.
+    """
+    checkpoint_dir(spark)
+    return candidacy_table(spark, folder).checkpoint(eager=True)
+
+
 def cohort_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: per municipality and demographic cohort, median wealth and seat share won."""
-    return cohort_rates_df(candidacy_table(spark, folder))
+    return cohort_rates_df(materialized_candidacies(spark, folder))
+
+
+def materialized_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort rates written once to the shared checkpoint folder, for jobs that
+    read them more than once (distributions, feature fitting)."""
+    return cohort_rates(spark, folder).checkpoint(eager=True)
 
 
 # Reference SQL (DuckDB dialect, raw exports registered as views under their

@@ -20,7 +20,7 @@ from civicframe.operators.features import (
     train_test_split as label_split,
     vector_slots,
 )
-from civicframe.plans.election import COHORT_KEYS, COHORT_RATES_SQL, cohort_rates
+from civicframe.plans.election import COHORT_KEYS, COHORT_RATES_SQL, materialized_cohorts
 from civicframe.session import work_dir
 
 # The study's split: a fifth of the cohorts for testing, with a fixed seed.
@@ -38,12 +38,12 @@ def split_cohorts(cohorts: DataFrame) -> DataFrame:
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable train/test assignment of cohort rows (ratio 0.2, fixed seed)."""
-    return split_cohorts(cohort_rates(spark, folder)).select(*KEYS, "split")
+    return split_cohorts(materialized_cohorts(spark, folder)).select(*KEYS, "split")
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
     """Label indexes of the six categorical cohort columns, by descending frequency."""
-    return label_indexes(cohort_rates(spark, folder), CATEGORICAL)
+    return label_indexes(materialized_cohorts(spark, folder), CATEGORICAL)
 
 
 def one_hot_layout(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def one_hot_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def min_max_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort seats and median wealth scaled to 0..1 over all cohorts."""
-    scaled = min_max_scale(cohort_rates(spark, folder), ["seats", "median_wealth"])
+    scaled = min_max_scale(materialized_cohorts(spark, folder), ["seats", "median_wealth"])
     return scaled.select(*KEYS, "seats_scaled", F.col("median_wealth_scaled").alias("wealth_scaled"))
 
 
@@ -77,19 +77,25 @@ def cohort_encoder(handle_invalid: str = "error"):
 
 def feature_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Scaled feature vectors of the cohorts, encoder fitted on all eligible cohorts."""
-    data = encoder_input(cohort_rates(spark, folder))
+    data = encoder_input(materialized_cohorts(spark, folder))
     model = cohort_encoder().fit(data)
     return vector_slots(model.transform(data), KEYS, "features_scaled")
 
 
 def feature_model_reuse(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the cohort encoder, save it, load it in a new session and encode again."""
-    model_dir = model_dir or work_dir(spark, "feature_model_reuse") + "/encoder"
-    data = encoder_input(cohort_rates(spark, folder))
-    save_model(cohort_encoder().fit(data), model_dir)
+    """Fit the cohort encoder, save it, load it in a new session and encode again.
+
+    The cohort table and the fitted encoder are saved under ``model_dir``
+    (replaced on rerun); a new session reads both back and encodes without
+    refitting.
+    """
+    root = model_dir or work_dir(spark, "feature_model_reuse")
+    cohorts = materialized_cohorts(spark, folder)
+    cohorts.write.mode("overwrite").parquet(f"{root}/cohorts")
+    save_model(cohort_encoder().fit(encoder_input(cohorts)), f"{root}/encoder")
     fresh = spark.newSession()
-    reloaded = load_model(model_dir)
-    again = encoder_input(cohort_rates(fresh, folder))
+    reloaded = load_model(f"{root}/encoder")
+    again = encoder_input(fresh.read.parquet(f"{root}/cohorts"))
     return vector_slots(reloaded.transform(again), KEYS, "features_scaled")
 
 
@@ -107,7 +113,7 @@ def training_sets_df(cohorts: DataFrame) -> tuple[DataFrame, DataFrame, object]:
 
 def training_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test feature vectors with the elected rate, encoder fitted on train."""
-    train, test, _ = training_sets_df(cohort_rates(spark, folder))
+    train, test, _ = training_sets_df(materialized_cohorts(spark, folder))
     both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
     return both.select("split", *KEYS, vector_to_list("features_scaled").alias("features"), "elected_rate")
 
@@ -118,7 +124,7 @@ def elected_rate_regression(spark: SparkSession, folder: str) -> DataFrame:
     Fitted on the training split (rows with a known rate) and scored on the
     test split; returns one row of error measures and row counts.
     """
-    train, test, _ = training_sets_df(cohort_rates(spark, folder))
+    train, test, _ = training_sets_df(materialized_cohorts(spark, folder))
     train = train.where(F.col("elected_rate").isNotNull())
     test = test.where(F.col("elected_rate").isNotNull())
     lr = LinearRegression(featuresCol="features_scaled", labelCol="elected_rate", regParam=0.01)
@@ -147,7 +153,7 @@ def election_study_run(spark: SparkSession, folder: str, out_dir: str | None = N
     Returns the saved cohort table.
     """
     out_dir = out_dir or work_dir(spark, "election_study_run")
-    full = split_cohorts(cohort_rates(spark, folder))
+    full = split_cohorts(materialized_cohorts(spark, folder))
     full.write.mode("overwrite").parquet(f"{out_dir}/cohorts")
     saved = spark.read.parquet(f"{out_dir}/cohorts")
     train, test, model = training_sets_df(saved.drop("split"))

@@ -9,7 +9,12 @@ from civicframe.operators.keys import join_on_keys
 from civicframe.operators.ordering import cumulative_proportion, cumulative_total, running_sum, top_k_rows
 from civicframe.operators.outliers import box_stats
 from civicframe.operators.quantiles import DEFAULT_MAX_TASK_VALUES, numeric_values, value_at_rank
-from civicframe.plans.election import CANDIDACY_TABLE_SQL, WEALTH_PER_CANDIDATE_SQL, candidacy_table, wealth_per_candidate
+from civicframe.plans.election import (
+    CANDIDACY_TABLE_SQL,
+    WEALTH_PER_CANDIDATE_SQL,
+    materialized_candidacies,
+    wealth_per_candidate,
+)
 
 TOP_UNITS = 10
 
@@ -122,7 +127,7 @@ def _value_at_rank(sized: DataFrame, top_count, max_task_values: int) -> DataFra
 
 def unit_wealth_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Per municipality: total candidate wealth and the share of its richest tenth."""
-    return unit_wealth_concentration_df(candidacy_table(spark, folder))
+    return unit_wealth_concentration_df(materialized_candidacies(spark, folder))
 
 
 # Reference SQL (DuckDB).

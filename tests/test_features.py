@@ -38,9 +38,9 @@ def test_one_hot_layout_small(spark):
     assert vec == {"c": [1.0, 0.0], "a": [0.0, 1.0], "b": [0.0, 0.0]}
 
 
-def _encoding_by_sql(spark, odd):
+def _encoding_brute_force(spark, odd):
     """Brute-force encoding: indexes, one-hot blocks and min-max scaling in plain Python."""
-    cohorts = [r.asDict() for r in f.cohort_rates(spark, odd).collect()]
+    cohorts = [r.asDict() for r in f.materialized_cohorts(spark, odd).collect()]
     cols = list(f.CATEGORICAL) + list(f.NUMERIC)
     rows = [r for r in cohorts if all(r[c] is not None for c in cols)]
 
@@ -76,7 +76,7 @@ def _encoding_by_sql(spark, odd):
 
 @pytest.mark.parametrize("job", [f.feature_encoding, f.feature_model_reuse])
 def test_feature_encoding_matches_brute_force(spark, odd, job):
-    expected = _encoding_by_sql(spark, odd)
+    expected = _encoding_brute_force(spark, odd)
     got = {tuple(r[k] for k in f.KEYS) + (r["slot"],): r["value"] for r in job(spark, odd).collect()}
     assert set(got) == set(expected)
     for k, v in expected.items():
