@@ -45,7 +45,7 @@ def group_dispersion(
         QUARTILES,
         ["q1", "median", "q3"],
         max_task_values=max_task_values,
-        extra_aggs={"stddev": F.stddev_samp},
+        stddev="stddev",
         distinct_bound=distinct_bound,
     )
     iqr = F.col("q3") - F.col("q1")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicframe.operators.keys import drop_const_key, group_keys, join_on_keys
-from civicframe.session import checkpoint_dir
+from civicframe.session import materialize
 
 V = "__qv"
 C = "__qc"
@@ -55,17 +55,28 @@ def _rank_cols(n: Column, p: float) -> tuple[Column, Column, Column]:
     return pos, F.floor(pos), F.ceil(pos)
 
 
-def _direct(vals: DataFrame, gk: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Rank each group's distinct values in one task and pick the target ranks."""
+def _direct(
+    vals: DataFrame, gk: list[str], probs: Sequence[float], names: Sequence[str], stddev: str | None = None
+) -> DataFrame:
+    """Rank each group's distinct values in one task and pick the target ranks.
+
+    With ``stddev`` the sample standard deviation is computed in the same
+    pass, two-pass style: the window supplies the group mean, the final
+    aggregation sums squared deviations weighted by value counts.
+    """
     counted = vals.groupBy(*gk, V).agg(F.count(F.lit(1)).alias(C))
     w = Window.partitionBy(*gk).orderBy(V)
-    ranked = counted.select(
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = [
         *gk,
         V,
         C,
         F.sum(C).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__end"),
-        F.sum(C).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__n"),
-    ).withColumn("__start", F.col("__end") - F.col(C))
+        F.sum(C).over(whole).alias("__n"),
+    ]
+    if stddev:
+        cols.append((F.sum(F.col(C) * F.col(V)).over(whole) / F.sum(C).over(whole)).alias("__mean"))
+    ranked = counted.select(*cols).withColumn("__start", F.col("__end") - F.col(C))
     n = F.col("__n")
     aggs = [F.first(n).alias("__n")]
     for i, p in enumerate(probs):
@@ -73,11 +84,18 @@ def _direct(vals: DataFrame, gk: list[str], probs: Sequence[float], names: Seque
         inside = lambda r: (F.col("__start") <= r) & (r < F.col("__end"))
         aggs.append(F.max(F.when(inside(lo), F.col(V))).alias(f"__lo{i}"))
         aggs.append(F.max(F.when(inside(hi), F.col(V))).alias(f"__hi{i}"))
+    if stddev:
+        dev = F.col(V) - F.col("__mean")
+        aggs.append(F.sum(F.col(C) * dev * dev).alias("__ss"))
     picked = ranked.groupBy(*gk).agg(*aggs)
     out = [F.col(k) for k in gk]
     for i, (p, name) in enumerate(zip(probs, names)):
         pos, lo, hi = _rank_cols(F.col("__n"), p)
         out.append(_interpolate(F.col(f"__lo{i}"), F.col(f"__hi{i}"), pos, lo, hi).alias(name))
+    if stddev:
+        out.append(
+            F.when(F.col("__n") > 1, F.sqrt(F.col("__ss") / (F.col("__n") - 1))).alias(stddev)
+        )
     return picked.select(*out)
 
 
@@ -108,7 +126,7 @@ def _refine(vals: DataFrame, gk: list[str], brackets: DataFrame, max_task_values
     bk = gk + ["__r"]
     v = F.col(V)
     for round_ in range(MAX_REFINEMENTS):
-        brackets = brackets.checkpoint(eager=True)
+        brackets = materialize(brackets, "quantile_brackets")
         open_ = brackets.where(F.col("__open")).drop("__open")
         if open_.limit(1).count() == 0:
             break
@@ -165,7 +183,6 @@ def _refine(vals: DataFrame, gk: list[str], brackets: DataFrame, max_task_values
 
 def _bracketed_ranks(vals: DataFrame, gk: list[str], targets: DataFrame, max_task_values: int) -> DataFrame:
     """Values at target ranks of large groups by refined brackets; targets has gk, __r, __n."""
-    checkpoint_dir(vals.sparkSession)
     brackets = targets.select(
         *gk,
         "__r",
@@ -278,6 +295,7 @@ def exact_quantiles(
     max_task_values: int = DEFAULT_MAX_TASK_VALUES,
     extra_aggs: dict[str, Callable[[Column], Column]] | None = None,
     distinct_bound: int | None = None,
+    stddev: str | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group of ``keys``.
 
@@ -293,6 +311,10 @@ def exact_quantiles(
     value column, e.g. ``{"stddev": F.stddev_samp}``; they are computed in the
     same aggregation that measures the groups.
 
+    ``stddev`` names an extra output column with the sample standard
+    deviation (NULL for one value), computed without another pass when the
+    groups are ranked directly.
+
     ``distinct_bound`` states a known upper bound on distinct values per group
     (ages in whole years, say). When it fits one task the measuring job is
     skipped and the plan stays lazy.
@@ -311,16 +333,19 @@ def exact_quantiles(
         return result if keys else drop_const_key(result)
 
     if distinct_bound is not None and distinct_bound <= max_task_values:
-        return finish(_direct(vals, gk, probs, names))
+        return finish(_direct(vals, gk, probs, names, stddev))
     widest = sizes.agg(F.max("__d")).first()[0]
     if widest is None or widest <= max_task_values:
-        return finish(_direct(vals, gk, probs, names))
+        return finish(_direct(vals, gk, probs, names, stddev))
     small = sizes.where(F.col("__d") <= max_task_values).select(*gk)
     large = sizes.where(F.col("__d") > max_task_values).select(*gk, "__n")
-    direct = _direct(join_on_keys(vals, small, gk, "left_semi"), gk, probs, names)
+    direct = _direct(join_on_keys(vals, small, gk, "left_semi"), gk, probs, names, stddev)
     bracketed = _bracketed(
         join_on_keys(vals, large.select(*gk), gk, "left_semi"), gk, large, probs, names, max_task_values
     )
+    if stddev:
+        spread = vals.groupBy(*gk).agg(F.stddev_samp(V).alias(stddev))
+        bracketed = join_on_keys(bracketed, join_on_keys(spread, large.select(*gk), gk, "left_semi"), gk)
     return finish(direct.unionByName(bracketed))
 
 

@@ -24,7 +24,7 @@ from civicframe.operators.outliers import (
 )
 from civicframe.operators.quantiles import approx_quantiles
 from civicframe.plans.election import ASSET_COLUMNS, PRICED_ASSETS_SQL, priced_assets_df
-from civicframe.session import checkpoint_dir
+from civicframe.session import materialize
 from civicframe.sources.tables import read_assets
 
 TYPE = ["asset_type"]
@@ -110,16 +110,15 @@ def iterative_outlier_removal_df(priced: DataFrame, max_passes: int = 1000) -> D
     """Repeat per-type fence removal until a pass removes nothing.
 
     Each pass is a Spark job over the rows still present; the surviving rows
-    are checkpointed to the shared checkpoint folder, so lineage stays short
-    and a lost executor recomputes one pass, not all of them.
+    are written to the shared work folder, so lineage stays short and a lost
+    executor recomputes at most one pass.
     """
-    checkpoint_dir(priced.sparkSession)
-    current = priced.checkpoint(eager=True)
+    current = materialize(priced, "priced_assets")
     count = current.count()
     passes = 0
     while passes < max_passes:
         passes += 1
-        kept = drop_group_outliers(current, TYPE, "asset_value").checkpoint(eager=True)
+        kept = materialize(drop_group_outliers(current, TYPE, "asset_value"), f"outlier_pass_{passes}")
         kept_count = kept.count()
         current = kept
         if kept_count == count:

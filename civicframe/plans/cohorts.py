@@ -17,7 +17,7 @@ from civicframe.operators.distributions import (
 )
 from civicframe.operators.keys import join_on_keys
 from civicframe.operators.quantiles import approx_quantiles, exact_quantiles
-from civicframe.session import checkpoint_dir
+from civicframe.session import materialize
 from civicframe.plans.election import (
     materialized_cohorts,
     CANDIDACY_TABLE_SQL,
@@ -74,10 +74,10 @@ def education_mean_wealth(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per state: municipalities, candidacies, winners and exact median wealth."""
-    checkpoint_dir(spark)
     c = candidacy_table_df(
         clean_candidates(spark, folder), clean_seats(spark, folder), wealth_per_candidate(spark, folder), ["state"]
-    ).checkpoint(eager=True)
+    )
+    c = materialize(c, "candidacies_by_state")
     counts = c.groupBy("state").agg(
         F.count_distinct("unit_id").alias("units"),
         F.count(F.lit(1)).alias("candidacies"),

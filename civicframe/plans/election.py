@@ -25,7 +25,7 @@ from civicframe.functions import (
 from civicframe.operators.keys import join_on_keys
 from civicframe.operators.outliers import drop_group_outliers, group_dispersion
 from civicframe.operators.quantiles import exact_quantiles
-from civicframe.session import checkpoint_dir
+from civicframe.session import materialize
 from civicframe.sources.tables import (
     ASSETS,
     CANDIDATES,
@@ -329,14 +329,13 @@ def candidacy_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialized_candidacies(spark: SparkSession, folder: str) -> DataFrame:
-    """The candidacy table written to the shared checkpoint folder.
+    """The candidacy table written once to the shared work folder.
 
     Cohort jobs read the candidacy table more than once (group measurement,
-    then the aggregation itself); checkpointing it once keeps the asset and
-    filing pipelines from running again and cuts the lineage.
+    then the aggregation itself); writing it once keeps the asset and filing
+    pipelines from running again and cuts the lineage.
     """
-    checkpoint_dir(spark)
-    return candidacy_table(spark, folder).checkpoint(eager=True)
+    return materialize(candidacy_table(spark, folder), "candidacies")
 
 
 def cohort_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,9 +344,9 @@ def cohort_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialized_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cohort rates written once to the shared checkpoint folder, for jobs that
+    """Cohort rates written once to the shared work folder, for jobs that
     read them more than once (distributions, feature fitting)."""
-    return cohort_rates(spark, folder).checkpoint(eager=True)
+    return materialize(cohort_rates(spark, folder), "cohorts")
 
 
 # Reference SQL (DuckDB dialect, raw exports registered as views under their

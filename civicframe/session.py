@@ -65,3 +65,18 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, name: str):
+    """Write an intermediate table to the shared work folder and read it back.
+
+    Used where a job reads an intermediate result more than once: the result
+    is computed once (a reliable RDD checkpoint would compute it twice unless
+    cached), the lineage is cut, and the files live in the folder the cluster
+    shares, so losing an executor does not lose them. Each call writes its own
+    folder, so a table read by an earlier job is never overwritten.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "materialized", f"{name}-{fresh_run_id()}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -72,3 +72,22 @@ def test_approx_quantiles_rank_bound(spark):
         target = int(np.ceil(p * n))
         rank = vals.index(r[name]) + 1
         assert abs(rank - target) <= int(np.ceil(0.001 * n))
+
+
+@pytest.mark.parametrize("max_task_values", [2_000_000, 60])
+def test_stddev_on_both_paths(spark, max_task_values):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {
+        r["g"]: r["sd"]
+        for r in exact_quantiles(df, ["g"], "v", [0.5], max_task_values=max_task_values, stddev="sd").collect()
+    }
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    for g, vals in groups.items():
+        if len(vals) < 2:
+            assert got[g] is None
+        else:
+            assert got[g] == pytest.approx(float(np.std(vals, ddof=1)), rel=1e-9)
