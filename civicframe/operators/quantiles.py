@@ -286,6 +286,18 @@ def value_at_rank(
     return join_on_keys(targets, picked, gk + ["__r"], "left")
 
 
+def widest_group(df: DataFrame, keys: Sequence[str], value: str | Column) -> int:
+    """Approximate largest number of distinct values in any group (0 if no values).
+
+    Later passes over a subset of the same rows never have wider groups, so
+    iterative jobs measure once and pass the result as ``distinct_bound``.
+    """
+    df, gk = group_keys(df, keys)
+    vals = numeric_values(df, gk, value)
+    widest = vals.groupBy(*gk).agg(F.approx_count_distinct(V).alias("__d")).agg(F.max("__d")).first()[0]
+    return int(widest or 0)
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],

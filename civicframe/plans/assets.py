@@ -22,7 +22,7 @@ from civicframe.operators.outliers import (
     group_outlier_counts,
     median_group_outliers,
 )
-from civicframe.operators.quantiles import approx_quantiles
+from civicframe.operators.quantiles import approx_quantiles, widest_group
 from civicframe.plans.election import ASSET_COLUMNS, PRICED_ASSETS_SQL, priced_assets_df
 from civicframe.session import materialize
 from civicframe.sources.tables import read_assets
@@ -109,22 +109,44 @@ def asset_value_median_replace(spark: SparkSession, folder: str) -> DataFrame:
 def iterative_outlier_removal_df(priced: DataFrame, max_passes: int = 1000) -> DataFrame:
     """Repeat per-type fence removal until a pass removes nothing.
 
-    Each pass is a Spark job over the rows still present; the surviving rows
-    are written to the shared work folder, so lineage stays short and a lost
-    executor recomputes at most one pass.
+    A type whose pass removes nothing keeps the same rows and so the same
+    fences; it can never change again. Such types are set aside, and later
+    passes process only the types still changing. The whole-table pass count
+    is the number of passes until every type is stable, the last one
+    included.
+
+    Each pass writes its survivors to the shared work folder, so lineage stays
+    short and a lost executor recomputes at most one pass.
     """
-    current = materialize(priced, "priced_assets")
-    count = current.count()
+    active = materialize(priced, "priced_assets")
+    # Passes only remove rows, so the first measurement bounds every pass.
+    bound = widest_group(active, TYPE, "asset_value")
+    settled: list[DataFrame] = []
     passes = 0
     while passes < max_passes:
         passes += 1
-        kept = materialize(drop_group_outliers(current, TYPE, "asset_value"), f"outlier_pass_{passes}")
-        kept_count = kept.count()
-        current = kept
-        if kept_count == count:
+        stats = group_dispersion(active, TYPE, "asset_value", distinct_bound=bound)
+        kept = materialize(drop_group_outliers(active, TYPE, "asset_value", stats=stats), f"outlier_pass_{passes}")
+        before = active.groupBy("asset_type").agg(F.count(F.lit(1)).alias("__before"))
+        after = kept.groupBy("asset_type").agg(F.count(F.lit(1)).alias("__after"))
+        changed = (
+            before.where(F.col("asset_type").isNotNull())
+            .join(after, "asset_type", "left")
+            .where(F.coalesce(F.col("__after"), F.lit(0)) < F.col("__before"))
+            .select("asset_type")
+        )
+        # Written once: the next pass's rows and this pass's settled rows both
+        # read it, and it keeps each pass's lineage to two stored tables.
+        changed = materialize(changed, f"outlier_changed_{passes}")
+        if changed.count() == 0:
+            settled.append(kept)
             break
-        count = kept_count
-    return current.withColumn("passes", F.lit(passes).cast("int"))
+        settled.append(kept.join(changed, "asset_type", "left_anti"))
+        active = kept.join(changed, "asset_type", "left_semi")
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("passes", F.lit(passes).cast("int"))
 
 
 def iterative_outlier_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -321,6 +321,12 @@ def wealth_per_candidate(spark: SparkSession, folder: str) -> DataFrame:
     return wealth_total(clean_assets(spark, folder))
 
 
+def materialized_wealth(spark: SparkSession, folder: str) -> DataFrame:
+    """Wealth per candidate written once to the shared work folder, for reports
+    that rank and then revisit it."""
+    return materialize(wealth_per_candidate(spark, folder), "wealth")
+
+
 def candidacy_table(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve-column candidacy table: candidates with seats and wealth."""
     return candidacy_table_df(

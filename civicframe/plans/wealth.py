@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from civicframe.operators.keys import join_on_keys
 from civicframe.operators.ordering import cumulative_proportion, cumulative_total, running_sum, top_k_rows
 from civicframe.operators.outliers import box_stats
+from civicframe.session import materialize
 from civicframe.operators.quantiles import DEFAULT_MAX_TASK_VALUES, numeric_values, value_at_rank
 from civicframe.plans.election import (
     CANDIDACY_TABLE_SQL,
     WEALTH_PER_CANDIDATE_SQL,
     materialized_candidacies,
-    wealth_per_candidate,
+    materialized_wealth,
 )
 
 TOP_UNITS = 10
@@ -21,7 +22,7 @@ TOP_UNITS = 10
 
 def unit_wealth_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Rank municipalities by their largest and by their smallest candidate wealth."""
-    w = wealth_per_candidate(spark, folder)
+    w = materialized_wealth(spark, folder)
     ext = w.groupBy("unit_id").agg(F.max("wealth").alias("max_wealth"), F.min("wealth").alias("min_wealth"))
     by_max = running_sum(ext.select("unit_id", "max_wealth"), "max_wealth", ["unit_id"], descending=True)
     by_min = running_sum(ext.select("unit_id", "min_wealth"), "min_wealth", ["unit_id"])
@@ -44,14 +45,14 @@ def top_wealth_units(wealth: DataFrame, k: int = TOP_UNITS) -> DataFrame:
 
 def top_wealth_unit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate wealth row of the ten municipalities whose richest candidate is richest."""
-    w = wealth_per_candidate(spark, folder)
+    w = materialized_wealth(spark, folder)
     top = top_wealth_units(w)
     return w.join(F.broadcast(top), "unit_id").select("unit_id", "candidate_id", "wealth", "unit_rank")
 
 
 def top_units_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures of candidate wealth within each of the ten top municipalities."""
-    rows = top_wealth_unit_rows(spark, folder)
+    rows = materialize(top_wealth_unit_rows(spark, folder), "top_unit_rows")
     stats = box_stats(rows, ["unit_id"], "wealth")
     ranks = rows.select("unit_id", "unit_rank").distinct()
     return join_on_keys(stats, ranks, ["unit_id"]).select(
@@ -61,14 +62,14 @@ def top_units_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def wealth_pareto(spark: SparkSession, folder: str) -> DataFrame:
     """Pareto table of candidate wealth: share and cumulative share by descending wealth."""
-    w = wealth_per_candidate(spark, folder)
+    w = materialized_wealth(spark, folder)
     out = cumulative_proportion(w, "candidate_id", "wealth", tiebreak=["candidate_id", "unit_id"])
     return out.select("position", "candidate_id", "unit_id", "wealth", "proportion", "cumulative_proportion")
 
 
 def wealth_running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of candidate wealth by ascending wealth, also as a percentage."""
-    w = wealth_per_candidate(spark, folder)
+    w = materialized_wealth(spark, folder)
     out = cumulative_total(w, "candidate_id", "wealth", tiebreak=["candidate_id", "unit_id"], percent=True)
     return out.select(
         "position",
