@@ -64,3 +64,18 @@ def filter_range(
 def split_by_flag(df: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
     """Rows where the flag is true, and rows where it is false; NULL is in neither."""
     return df.where(F.col(flag)), df.where(~F.col(flag))
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
+    """Cast named columns (text seats to ``int``, a flag to ``int``, ...).
+
+    Values that do not convert become NULL; ``strict`` makes them fail instead.
+    """
+    out = []
+    for c in df.columns:
+        if c in types:
+            col = F.col(c).cast(types[c]) if strict else F.col(c).try_cast(types[c])
+            out.append(col.alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)

@@ -66,6 +66,27 @@ def race_wealth_gap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def incumbency_wealth_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incumbency: candidacies, exact median wealth, winners and share elected.
+
+    Sitting councillors and challengers side by side, the comparison at the
+    heart of the study's question about incumbency and wealth.
+    """
+    c = materialized_candidacies(spark, folder)
+    counts = c.groupBy("incumbent").agg(
+        F.count(F.lit(1)).alias("candidacies"), F.count_if(F.col("elected")).alias("elected")
+    )
+    med = exact_quantiles(c, ["incumbent"], "wealth", [0.5], ["median_wealth"])
+    out = join_on_keys(counts, med, ["incumbent"], "left")
+    return out.select(
+        "incumbent",
+        F.col("candidacies").cast("bigint"),
+        "median_wealth",
+        F.col("elected").cast("bigint"),
+        (F.col("elected") / F.col("candidacies")).cast("double").alias("elected_share"),
+    )
+
+
 def education_mean_wealth(spark: SparkSession, folder: str) -> DataFrame:
     """Mean candidate wealth per education level (bar heights of the category chart)."""
     out = category_means(candidacy_table(spark, folder), "education", "wealth", count="candidates")
@@ -224,6 +245,13 @@ SELECT race, count(*) AS candidacies, quantile_cont(CAST(wealth AS DOUBLE), 0.5)
 FROM {CANDIDACIES} c GROUP BY race
 """
 
+INCUMBENCY_WEALTH_GAP_SQL = f"""
+SELECT incumbent, count(*) AS candidacies, quantile_cont(CAST(wealth AS DOUBLE), 0.5) AS median_wealth,
+       count(*) FILTER (WHERE elected) AS elected,
+       CAST(count(*) FILTER (WHERE elected) AS DOUBLE) / count(*) AS elected_share
+FROM {CANDIDACIES} c GROUP BY incumbent
+"""
+
 EDUCATION_MEAN_WEALTH_SQL = f"""
 SELECT education, count(*) AS candidates, avg(CAST(wealth AS DOUBLE)) AS mean_wealth
 FROM {CANDIDACIES} c GROUP BY education

@@ -9,6 +9,7 @@ CASES = [
     (c.outcome_cohort_summary, c.OUTCOME_COHORT_SUMMARY_SQL),
     (c.rate_wealth_correlation, c.RATE_WEALTH_CORRELATION_SQL),
     (c.race_wealth_gap, c.RACE_WEALTH_GAP_SQL),
+    (c.incumbency_wealth_gap, c.INCUMBENCY_WEALTH_GAP_SQL),
     (c.education_mean_wealth, c.EDUCATION_MEAN_WEALTH_SQL),
     (c.state_summary, c.STATE_SUMMARY_SQL),
     (c.unit_competition, c.UNIT_COMPETITION_SQL),
