@@ -21,7 +21,10 @@ from pyspark.sql.types import NumericType
 
 from civicframe.functions.recode import category_position
 
-DEFAULT_MAX_TASK_ROWS = 2_000_000
+# Rows one bucket may hold: a bucket is sorted in one task, and that sort
+# spills to disk, so buckets can be large; fewer buckets keep the sketch and
+# the split list sent to the tasks small.
+DEFAULT_MAX_TASK_ROWS = 20_000_000
 SUB_GRID = 256
 
 
@@ -69,7 +72,8 @@ def _is_numeric(df: DataFrame, column: str) -> bool:
 
 def _bucket_bounds(df: DataFrame, key: str, buckets: int) -> list[float]:
     grid = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 20 * buckets)
+    # Rank error n / accuracy stays a quarter of a bucket; memory is O(accuracy).
+    accuracy = max(10_000, 4 * buckets)
     bounds = df.select(F.percentile_approx(key, grid, accuracy)).first()[0] or []
     splits: list[float] = []
     repeated = {b for b in bounds if bounds.count(b) > 1}
@@ -97,6 +101,10 @@ def running_sum(
     The order is ``lead`` (numeric; descending if asked) and then the
     ``tiebreak`` columns ascending, which should make the order total. With
     ``value=None`` only positions are computed (the running sum counts rows).
+
+    Up to ``max_task_rows`` rows are ordered in one task. Beyond that, about
+    ``2 n / max_task_rows`` bucket bounds are taken from a sketch and sent to
+    the tasks (a few hundred kilobytes even for 10^12 rows).
     """
     val = F.col(value) if value else F.lit(1).cast("bigint")
     base = df.withColumn("__val", val).withColumn(
@@ -129,7 +137,7 @@ def running_sum(
             .groupBy("__b1")
             .agg(F.percentile_approx(F.col(t0).cast("double"), grid, 10_000).alias("__g"))
         )
-        keyed = keyed.join(F.broadcast(sub), "__b1", "left").withColumn(
+        keyed = keyed.join(sub, "__b1", "left").withColumn(
             "__b2",
             F.when(
                 F.col("__g").isNotNull(),
