@@ -45,7 +45,7 @@ def decimal_comma(c: ColumnOrName, precision: int = 18, scale: int = 2) -> Colum
 
 
 def parse_decimal_comma(c: ColumnOrName, blank_as_zero: bool = True) -> Column:
-    """Money parser with the study's convention that NULL or empty text means 0.
+    """Money parser with the convention that NULL or empty text means 0.
 
     Text that is present but malformed still gives NULL rather than failing.
     """

@@ -83,7 +83,7 @@ def outcome_flag(
 def age_in_year(c: ColumnOrName, year: int = 2024, offset: int = 1) -> Column:
     """Age in ``year`` from ``d/M/yyyy`` birth-date text: year − birth year + offset.
 
-    The study counts the highest age reachable in the election year plus one;
+    The age is the highest age reachable in the election year plus one;
     ``offset`` keeps that convention explicit. Unparseable dates give NULL.
     """
     return (F.lit(year + offset) - F.year(br_date(c))).cast("int")
@@ -94,7 +94,7 @@ def age_band(
     edges: Sequence[int] = AGE_BAND_EDGES,
     top_label: str = AGE_BAND_TOP_LABEL,
 ) -> Column:
-    """Band an age (integer or fractional) into the study's labelled ranges.
+    """Band an age (integer or fractional) into labelled ranges.
 
     Lower edges are inclusive. Ages below the first edge and NULL give NULL.
     """

@@ -1,4 +1,4 @@
-"""Distribution tables behind the study's charts, computed on Spark.
+"""Distribution tables behind charts (histograms, density, scatter, bars), computed on Spark.
 
 Histograms bin values into equal-width bins closed on the left, the last bin
 also closed on the right; empty bins are returned, and a constant column

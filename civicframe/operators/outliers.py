@@ -1,7 +1,7 @@
 """Dispersion and outlier treatment per group, by Tukey's interquartile fences.
 
 With ``iqr = q3 - q1`` the fences are ``q1 - k * iqr`` and ``q3 + k * iqr``
-(``k = 1.5``). The lower fence can be floored (the study floors it at 0, so
+(``k = 1.5``). The lower fence can be floored (by default at 0, so
 negative values always count as low outliers); ``lower_floor=None`` turns the
 floor off. Statistics are one row per group and are attached to the rows by a
 join on the group keys, which Spark broadcasts when the statistics are small.

@@ -70,7 +70,7 @@ def incumbency_wealth_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per incumbency: candidacies, exact median wealth, winners and share elected.
 
     Sitting councillors and challengers side by side, the comparison at the
-    heart of the study's question about incumbency and wealth.
+    heart of the question whether incumbency and wealth go with winning.
     """
     c = materialized_candidacies(spark, folder)
     counts = c.groupBy("incumbent").agg(

@@ -1,4 +1,4 @@
-"""The study's core jobs: clean the three exports, sum wealth, build the
+"""Core election jobs: clean the three exports, sum wealth, build the
 candidacy table and aggregate it to demographic cohort rates.
 
 Step order matters, because fences depend on which rows are still present
@@ -36,14 +36,14 @@ from civicframe.sources.tables import (
     read_seats,
 )
 
-# Scope of the study: first round of the ordinary 2024 municipal election,
+# Scope of the cohort analysis: first round of the ordinary 2024 municipal election,
 # city-councillor races.
 ORDINARY_ELECTION_NAME = "Eleições Municipais 2024"
 COUNCILLOR_OFFICE = "VEREADOR"
 COUNCILLOR_SEAT_OFFICE = "Vereador"
 ORDINARY_ELECTION_TYPE = 2
 FIRST_ROUND = 1
-# Reference year of the age computation (the study adds one year, see age_in_year).
+# Year of the age computation (one year is added, see age_in_year).
 AGE_YEAR = 2024
 # Plausibility limit for ages: typing errors put birth years centuries back.
 MAX_PLAUSIBLE_AGE = 232
@@ -51,7 +51,7 @@ MAX_PLAUSIBLE_AGE = 232
 # many distinct values and always fits one task.
 AGE_DISTINCT_BOUND = 10_000
 
-# Small groups the study leaves out of the cohorts; overridable per run.
+# Small groups left out of the cohorts by default; overridable per run.
 KEPT_GENDERS = ("MASCULINO", "FEMININO")
 EXCLUDED_EDUCATION = ("ANALFABETO",)
 EXCLUDED_RACES = ("INDÍGENA", "AMARELA", "NÃO INFORMADO")

@@ -1,5 +1,5 @@
 """Feature jobs over the cohort table: repeatable split, encoder fitting and
-reuse, training sets, a baseline regression and the end-to-end study run."""
+reuse, training sets, a baseline regression and the end-to-end election run."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ from civicframe.operators.features import (
 from civicframe.plans.election import COHORT_KEYS, COHORT_RATES_SQL, materialized_cohorts
 from civicframe.session import work_dir
 
-# The study's split: a fifth of the cohorts for testing, with a fixed seed.
+# Default split: a fifth of the cohorts for testing, with a fixed seed.
 TEST_RATIO = 0.2
 SPLIT_SEED = 12438978543
 CATEGORICAL = ("gender", "education", "marital_status", "race", "age_band", "incumbent")

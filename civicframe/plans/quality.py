@@ -213,7 +213,7 @@ def candidate_reasons(filings: DataFrame) -> DataFrame:
 
 
 def candidate_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine councillor filings the study cannot use, with a reason, in their own table."""
+    """Quarantine councillor filings the cohort analysis cannot use, with a reason, in their own table."""
     out_dir = out_dir or work_dir(spark, "candidate_quarantine")
     quarantined = candidate_reasons(read_candidates(spark, folder)).where(F.col("reason").isNotNull()).select(
         F.col("SQ_CANDIDATO").cast("bigint").alias("candidate_id"),
