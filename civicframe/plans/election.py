@@ -208,9 +208,17 @@ def priced_assets_df(assets: DataFrame) -> DataFrame:
 ASSET_COLUMNS = ("election_id", "unit_id", "candidate_id", "asset_type", "asset_value")
 
 
-def clean_assets_df(assets: DataFrame) -> DataFrame:
-    """Priced assets without per-type outliers (zero-floored fences, fences kept)."""
+def clean_assets_df(assets: DataFrame, stored: bool = True) -> DataFrame:
+    """Priced assets without per-type outliers (zero-floored fences, fences kept).
+
+    The fence step reads the priced assets three times (measuring the
+    groups, ranking values, filtering rows); with ``stored`` the narrow
+    priced table is written once so the raw scan and the repeat-collapsing
+    shuffle run once.
+    """
     priced = priced_assets_df(assets).select(*ASSET_COLUMNS)
+    if stored:
+        priced = materialize(priced, "priced_assets")
     return drop_group_outliers(priced, ["asset_type"], "asset_value")
 
 
