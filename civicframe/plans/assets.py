@@ -35,36 +35,42 @@ def _priced(spark: SparkSession, folder: str) -> DataFrame:
     return priced_assets_df(read_assets(spark, folder))
 
 
+def _stored_priced(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
+    """The priced assets' needed columns written once, for reports that read them
+    several times (group measurement, ranking, the row pass)."""
+    return materialize(_priced(spark, folder).select(*columns), "priced_assets")
+
+
 def asset_type_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset type: quartiles, sample deviation, IQR and zero-floored fences."""
-    return group_dispersion(_priced(spark, folder), TYPE, "asset_value").select(
+    return group_dispersion(_stored_priced(spark, folder, ("asset_type", "asset_value")), TYPE, "asset_value").select(
         "asset_type", *DISPERSION_COLUMNS
     )
 
 
 def asset_type_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset type: the fences and values strictly outside each, by the type's own fences."""
-    return group_outlier_counts(_priced(spark, folder), TYPE, "asset_value").select(
+    return group_outlier_counts(_stored_priced(spark, folder, ("asset_type", "asset_value")), TYPE, "asset_value").select(
         "asset_type", *DISPERSION_COLUMNS, "lower_outliers", "upper_outliers"
     )
 
 
 def asset_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures per asset type, with unfloored fences."""
-    return box_stats(_priced(spark, folder), TYPE, "asset_value").select(
+    return box_stats(_stored_priced(spark, folder, ("asset_type", "asset_value")), TYPE, "asset_value").select(
         "asset_type", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
     )
 
 
 def asset_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Asset rows a box plot draws beyond its whiskers, per asset type."""
-    rows = _priced(spark, folder).select("candidate_id", "unit_id", "asset_type", "asset_value")
+    rows = _stored_priced(spark, folder, ("candidate_id", "unit_id", "asset_type", "asset_value"))
     return box_outlier_rows(rows, TYPE, "asset_value")
 
 
 def outlier_treatment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset type: rows, means and fences before and after outlier removal."""
-    priced = _priced(spark, folder).select(*ASSET_COLUMNS)
+    priced = _stored_priced(spark, folder, ASSET_COLUMNS)
     stats = group_dispersion(priced, TYPE, "asset_value")
     after = drop_group_outliers(priced, TYPE, "asset_value", stats=stats)
     before_agg = priced.groupBy("asset_type").agg(
@@ -96,13 +102,13 @@ def _treated(df: DataFrame) -> DataFrame:
 
 def asset_value_capping(spark: SparkSession, folder: str) -> DataFrame:
     """Cap asset values at their type's fences instead of dropping them; every row kept."""
-    rows = _priced(spark, folder).select("candidate_id", "unit_id", "election_id", "asset_type", "asset_value")
+    rows = _stored_priced(spark, folder, ("candidate_id", "unit_id", "election_id", "asset_type", "asset_value"))
     return _treated(cap_group_outliers(rows, TYPE, "asset_value"))
 
 
 def asset_value_median_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Replace values at or beyond their type's fences with the type's median."""
-    rows = _priced(spark, folder).select("candidate_id", "unit_id", "election_id", "asset_type", "asset_value")
+    rows = _stored_priced(spark, folder, ("candidate_id", "unit_id", "election_id", "asset_type", "asset_value"))
     return _treated(median_group_outliers(rows, TYPE, "asset_value"))
 
 
