@@ -34,10 +34,13 @@ from civicframe.sources.tables import (
 # Text that stands for a missing value in the exports.
 MISSING_SENTINELS = ("#NULO", "#NE", "NÃO DIVULGÁVEL", "NÃO INFORMADO")
 BLANK_PATTERN = r"^\s*$"
+# White space trimmed before comparing: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _strip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -53,8 +56,9 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         col = F.col(c)
         text = isinstance(df.schema[c].dataType, StringType)
         aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
-        aggs.append((F.count_if(col.rlike(BLANK_PATTERN)) if text else F.lit(0)).alias(f"b{i}"))
-        aggs.append((F.count_if(_strip_ws(col).isin(list(MISSING_SENTINELS))) if text else F.lit(0)).alias(f"s{i}"))
+        stripped = _strip_ws(col)
+        aggs.append((F.count_if(stripped == "") if text else F.lit(0)).alias(f"b{i}"))
+        aggs.append((F.count_if(stripped.isin(list(MISSING_SENTINELS))) if text else F.lit(0)).alias(f"s{i}"))
     counts = df.agg(*aggs)
     per_col = counts.select(
         "__rows",
