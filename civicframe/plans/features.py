@@ -223,3 +223,12 @@ SELECT unit_id, gender, education, marital_status, race, age_band, incumbent, se
             ELSE (median_wealth - wmin) / (wmax - wmin) END AS wealth_scaled
 FROM c, s
 """
+
+ONE_HOT_LAYOUT_SQL = f"""
+WITH i AS ({CATEGORY_INDEX_SQL}),
+k AS (SELECT column_name, max(label_index) + 1 AS k FROM i GROUP BY column_name)
+SELECT i.column_name, i.label,
+       list_transform(range(0, k.k - 1),
+                      lambda s: CASE WHEN s = i.label_index THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END) AS vector
+FROM i JOIN k USING (column_name)
+"""
