@@ -232,3 +232,36 @@ SELECT i.column_name, i.label,
                       lambda s: CASE WHEN s = i.label_index THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END) AS vector
 FROM i JOIN k USING (column_name)
 """
+
+_KEYS_SQL = "unit_id, gender, education, marital_status, race, age_band, incumbent, seats"
+
+FEATURE_ENCODING_SQL = f"""
+WITH c AS (SELECT * FROM {COHORTS} x
+           WHERE gender IS NOT NULL AND education IS NOT NULL AND marital_status IS NOT NULL
+             AND race IS NOT NULL AND age_band IS NOT NULL AND incumbent IS NOT NULL
+             AND seats IS NOT NULL AND median_wealth IS NOT NULL),
+l AS (SELECT {_KEYS_SQL}, 0 AS col_pos, gender AS label FROM c
+      UNION ALL SELECT {_KEYS_SQL}, 1, education FROM c
+      UNION ALL SELECT {_KEYS_SQL}, 2, marital_status FROM c
+      UNION ALL SELECT {_KEYS_SQL}, 3, race FROM c
+      UNION ALL SELECT {_KEYS_SQL}, 4, age_band FROM c
+      UNION ALL SELECT {_KEYS_SQL}, 5, CASE WHEN incumbent THEN '1' ELSE '0' END FROM c),
+f AS (SELECT col_pos, label, count(*) AS freq FROM l GROUP BY 1, 2),
+idx AS (SELECT col_pos, label,
+               row_number() OVER (PARTITION BY col_pos ORDER BY freq DESC, label COLLATE "binary") - 1 AS label_index
+        FROM f),
+k AS (SELECT col_pos, max(label_index) + 1 AS k FROM idx GROUP BY col_pos),
+o AS (SELECT col_pos, k, coalesce(sum(k - 1) OVER (ORDER BY col_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS offs FROM k),
+t AS (SELECT sum(k - 1) AS total FROM k),
+raw AS (
+  SELECT {_KEYS_SQL}, CAST(offs + i AS INTEGER) AS slot, CASE WHEN label_index = i THEN 1.0 ELSE 0.0 END AS v
+  FROM (SELECT l.*, idx.label_index, o.offs, unnest(range(0, o.k - 1)) AS i
+        FROM l JOIN idx USING (col_pos, label) JOIN o USING (col_pos)) e
+  UNION ALL SELECT {_KEYS_SQL}, CAST(t.total AS INTEGER), CAST(seats AS DOUBLE) FROM c, t
+  UNION ALL SELECT {_KEYS_SQL}, CAST(t.total + 1 AS INTEGER), median_wealth FROM c, t),
+m AS (SELECT slot, min(v) AS lo, max(v) AS hi FROM raw GROUP BY slot)
+SELECT {_KEYS_SQL}, slot,
+       CASE WHEN m.hi = m.lo THEN 0.5 ELSE (v - m.lo) / (m.hi - m.lo) END AS value
+FROM raw JOIN m USING (slot)
+"""

@@ -10,6 +10,7 @@ CASES = [
     (f.category_index, f.CATEGORY_INDEX_SQL),
     (f.min_max_scaling, f.MIN_MAX_SCALING_SQL),
     (f.one_hot_layout, f.ONE_HOT_LAYOUT_SQL),
+    (f.feature_encoding, f.FEATURE_ENCODING_SQL),
     (f.election_study_run, f.ELECTION_STUDY_RUN_SQL),
 ]
 
