@@ -91,3 +91,26 @@ def test_stddev_on_both_paths(spark, max_task_values):
             assert got[g] is None
         else:
             assert got[g] == pytest.approx(float(np.std(vals, ddof=1)), rel=1e-9)
+
+
+@pytest.mark.parametrize("max_task_values", [2_000_000, 50])
+def test_value_at_rank_matches_sorted_values(spark, max_task_values):
+    from pyspark.sql import functions as F
+
+    from civicframe.operators.quantiles import numeric_values, value_at_rank
+
+    rows = _rows(11)
+    df = spark.createDataFrame(rows, "g string, v double")
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    targets = spark.createDataFrame(
+        [(g, r) for g, vals in groups.items() for r in {0, len(vals) // 3, len(vals) - 1}],
+        "g string, __r long",
+    )
+    vals = numeric_values(df, ["g"], F.col("v"))
+    got = {(r["g"], r["__r"]): r["__x"] for r in value_at_rank(vals, ["g"], targets, max_task_values).collect()}
+    for (g, r), x in got.items():
+        assert x == sorted(groups[g])[r], (g, r)
+    assert len(got) == targets.count()
