@@ -99,10 +99,16 @@ def state_summary(spark: SparkSession, folder: str) -> DataFrame:
         clean_candidates(spark, folder), clean_seats(spark, folder), wealth_per_candidate(spark, folder), ["state"]
     )
     c = materialize(c, "candidacies_by_state")
-    counts = c.groupBy("state").agg(
-        F.count_distinct("unit_id").alias("units"),
-        F.count(F.lit(1)).alias("candidacies"),
-        F.count_if(F.col("elected")).alias("elected"),
+    # Municipalities come from distinct (state, unit) pairs, combined map-side,
+    # rather than a distinct count beside the other aggregates, which would
+    # duplicate every row.
+    units = c.select("state", "unit_id").distinct().groupBy("state").agg(F.count(F.lit(1)).alias("units"))
+    counts = join_on_keys(
+        c.groupBy("state").agg(
+            F.count(F.lit(1)).alias("candidacies"), F.count_if(F.col("elected")).alias("elected")
+        ),
+        units,
+        ["state"],
     )
     med = exact_quantiles(c, ["state"], "wealth", [0.5], ["median_wealth"])
     out = join_on_keys(counts, med, ["state"], "left")
