@@ -61,3 +61,16 @@ def test_csv_folder_to_parquet(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="civicframe-pq-"), "t")
     rows = sorted(tuple(r) for r in csv_folder_to_parquet(spark, folder, out).collect())
     assert rows == [("1", "x"), ("2", None)]
+
+
+def test_export_tables_one_folder_each(spark):
+    from civicframe.sources.export import export_tables
+
+    root = tempfile.mkdtemp(prefix="civicframe-export-")
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(3,)], "k int")
+    paths = export_tables({"full": a, "test": b}, root)
+    assert sorted(paths) == ["full", "test"]
+    assert spark.read.parquet(paths["full"]).count() == 2
+    export_tables({"full": b}, root)
+    assert spark.read.parquet(paths["full"]).count() == 1
