@@ -13,12 +13,12 @@ ColumnOrName = Column | str
 
 # Money written with a decimal comma: digits, then optionally a comma and one
 # or two digits ("45210,07", "12,5", "300"). Thousands dots are not accepted.
-DECIMAL_COMMA_PATTERN = r"^[0-9]+(,[0-9]{1,2})?$"
+DECIMAL_COMMA_PATTERN = r"^[0-9]+(,[0-9]{1,2})?\z"
 # Day/month/year with optional zero padding of day and month, four-digit year.
-BR_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+BR_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 BR_DATE_FORMAT = "d/M/yyyy"
-STAMP_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-STAMP_TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STAMP_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+STAMP_TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: ColumnOrName) -> Column:

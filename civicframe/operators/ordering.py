@@ -11,6 +11,7 @@ bucket can hold gets its own bucket, split further by the first tie-breaker.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -76,7 +77,7 @@ def _bucket_bounds(df: DataFrame, key: str, buckets: int) -> list[float]:
     accuracy = max(10_000, 4 * buckets)
     bounds = df.select(F.percentile_approx(key, grid, accuracy)).first()[0] or []
     splits: list[float] = []
-    repeated = {b for b in bounds if bounds.count(b) > 1}
+    repeated = {b for b, n in Counter(bounds).items() if n > 1}
     for b in sorted(set(bounds)):
         splits.append(float(b))
         if b in repeated:
@@ -125,7 +126,9 @@ def running_sum(
     buckets = max(2, math.ceil(2 * n / max_task_rows))
     splits = [-math.inf] + _bucket_bounds(base.where(F.col("__key").isNotNull()), "__key", buckets) + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="__key", outputCol="__b1", handleInvalid="keep")
-    keyed = bucketizer.transform(base.withColumn("__key", F.coalesce("__key", F.lit(math.inf))))
+    # NULL comes first in ascending order and last in descending order, as in a plain sort.
+    null_key = F.lit(math.inf if descending else -math.inf)
+    keyed = bucketizer.transform(base.withColumn("__key", F.coalesce("__key", null_key)))
     keyed = keyed.withColumn("__b2", F.lit(0))
     if tiebreak and _is_numeric(df, tiebreak[0]):
         sizes = keyed.groupBy("__b1").agg(F.count(F.lit(1)).alias("__bn"))

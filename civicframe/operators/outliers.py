@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.operators.keys import group_keys, drop_const_key, join_on_keys
+from civicframe.operators.keys import CONST_KEY, group_keys, drop_const_key, join_on_keys
 from civicframe.operators.quantiles import DEFAULT_MAX_TASK_VALUES, exact_quantiles
+from civicframe.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 STAT_COLUMNS = ("q1", "median", "q3", "stddev", "iqr", "lower_bound", "upper_bound")
@@ -76,9 +77,11 @@ def global_dispersion(df: DataFrame, value: str, **kwargs) -> DataFrame:
 
 def attach_group_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put each group's statistics on its rows (inner join; NULL keys drop)."""
-    if not keys:
-        return df.crossJoin(F.broadcast(stats))
-    return df.join(stats, list(keys), "inner")
+    if not keys or list(keys) == [CONST_KEY]:
+        return df.crossJoin(F.broadcast(stats.drop(CONST_KEY)))
+    # Stored first, so that Spark knows how small the statistics are and broadcasts them instead of
+    # shuffling all rows by a few large groups.
+    return df.join(materialize(stats, "group_stats"), list(keys), "inner")
 
 
 def _value(value: str) -> Column:

@@ -112,7 +112,7 @@ def asset_value_median_replace(spark: SparkSession, folder: str) -> DataFrame:
     return _treated(median_group_outliers(rows, TYPE, "asset_value"))
 
 
-def iterative_outlier_removal_df(priced: DataFrame, max_passes: int = 1000) -> DataFrame:
+def iterative_outlier_removal_df(priced: DataFrame) -> DataFrame:
     """Repeat per-type fence removal until a pass removes nothing.
 
     A type whose pass removes nothing keeps the same rows and so the same
@@ -129,7 +129,7 @@ def iterative_outlier_removal_df(priced: DataFrame, max_passes: int = 1000) -> D
     bound = widest_group(active, TYPE, "asset_value")
     settled: list[DataFrame] = []
     passes = 0
-    while passes < max_passes:
+    while True:  # every pass but the last removes rows
         passes += 1
         stats = group_dispersion(active, TYPE, "asset_value", distinct_bound=bound)
         kept = materialize(drop_group_outliers(active, TYPE, "asset_value", stats=stats), f"outlier_pass_{passes}")

@@ -169,6 +169,22 @@ def wealth_histogram_by_race(spark: SparkSession, folder: str, bins: int = 50) -
     return histogram_by_cohort(materialized_cohorts(spark, folder), "median_wealth", "race", bins, "probability")
 
 
+def elected_rate_histograms(spark: SparkSession, folder: str, bins: int = 100) -> DataFrame:
+    """Probability histograms of cohort elected rate: one per race, one per incumbency.
+
+    ``grouping`` names the column compared and ``group_value`` its value; each
+    histogram spans its own group's rates.
+    """
+    cohorts = materialized_cohorts(spark, folder).where(F.col("elected_rate").isNotNull())
+    parts = [
+        histogram_by_cohort(cohorts, "elected_rate", group, bins).select(
+            F.lit(group).alias("grouping"), F.col(group).cast("string").alias("group_value"), "bin", "lower", "upper", "count", "probability"
+        )
+        for group in ("race", "incumbent")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def wealth_density(spark: SparkSession, folder: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of cohort median wealth on a 200-point grid."""
     return density_curve(materialized_cohorts(spark, folder), "median_wealth", points)

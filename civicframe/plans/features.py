@@ -21,7 +21,7 @@ from civicframe.operators.features import (
     vector_slots,
 )
 from civicframe.plans.election import COHORT_KEYS, COHORT_RATES_SQL, materialized_cohorts
-from civicframe.session import work_dir
+from civicframe.session import fresh_run_id, work_dir
 
 # Default split: a fifth of the cohorts for testing, with a fixed seed.
 TEST_RATIO = 0.2
@@ -89,7 +89,7 @@ def feature_model_reuse(spark: SparkSession, folder: str, model_dir: str | None
     (replaced on rerun); a new session reads both back and encodes without
     refitting.
     """
-    root = model_dir or work_dir(spark, "feature_model_reuse")
+    root = model_dir or work_dir(spark, "feature_model_reuse", fresh_run_id())
     cohorts = materialized_cohorts(spark, folder)
     cohorts.write.mode("overwrite").parquet(f"{root}/cohorts")
     save_model(cohort_encoder().fit(encoder_input(cohorts)), f"{root}/encoder")
@@ -152,7 +152,7 @@ def election_study_run(spark: SparkSession, folder: str, out_dir: str | None = N
     ``out_dir`` and replaced on rerun, so a restart gives the same outputs.
     Returns the saved cohort table.
     """
-    out_dir = out_dir or work_dir(spark, "election_study_run")
+    out_dir = out_dir or work_dir(spark, "election_study_run", fresh_run_id())
     full = split_cohorts(materialized_cohorts(spark, folder))
     full.write.mode("overwrite").parquet(f"{out_dir}/cohorts")
     saved = spark.read.parquet(f"{out_dir}/cohorts")

@@ -17,7 +17,7 @@ from civicframe.plans.election import (
     ORDINARY_ELECTION_TYPE,
     councillor_scope,
 )
-from civicframe.session import work_dir
+from civicframe.session import fresh_run_id, materialize, work_dir
 from civicframe.sources.tables import (
     ASSETS,
     CANDIDATES,
@@ -184,16 +184,14 @@ def asset_value_quarantine(spark: SparkSession, folder: str, out_dir: str | None
     """Route ordinary-election asset rows: accepted rows with parsed values to a clean
     table, unusable rows with a reason to a quarantine table; returns the quarantine.
 
-    Both tables come from one pass, written as the two partitions of one
-    folder (``route=accepted`` and ``route=quarantined``) and replaced on rerun.
+    The tables are ``accepted`` and ``quarantined`` in ``out_dir``. Without
+    ``out_dir`` every call gets a folder of its own, so earlier results stay.
     """
-    out_dir = out_dir or work_dir(spark, "asset_value_quarantine")
-    routed = asset_value_routes(read_assets(spark, folder)).withColumn(
-        "route", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    )
-    routed.write.mode("overwrite").partitionBy("route").parquet(out_dir)
-    quarantined = spark.read.parquet(out_dir).where(F.col("route") == "quarantined")
-    return quarantined.select(
+    out_dir = out_dir or work_dir(spark, "asset_value_quarantine", fresh_run_id())
+    routed = materialize(asset_value_routes(read_assets(spark, folder)), "asset_routes")
+    routed.where("reason is null").drop("reason").write.mode("overwrite").parquet(f"{out_dir}/accepted")
+    routed.where("reason is not null").write.mode("overwrite").parquet(f"{out_dir}/quarantined")
+    return spark.read.parquet(f"{out_dir}/quarantined").select(
         F.col("SQ_CANDIDATO").cast("bigint").alias("candidate_id"),
         F.col("NR_ORDEM_BEM_CANDIDATO").alias("asset_order"),
         F.col("VR_BEM_CANDIDATO").alias("raw_value"),
@@ -218,7 +216,7 @@ def candidate_reasons(filings: DataFrame) -> DataFrame:
 
 def candidate_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine councillor filings the cohort analysis cannot use, with a reason, in their own table."""
-    out_dir = out_dir or work_dir(spark, "candidate_quarantine")
+    out_dir = out_dir or work_dir(spark, "candidate_quarantine", fresh_run_id())
     quarantined = candidate_reasons(read_candidates(spark, folder)).where(F.col("reason").isNotNull()).select(
         F.col("SQ_CANDIDATO").cast("bigint").alias("candidate_id"),
         F.col("DT_NASCIMENTO").alias("birth_date"),

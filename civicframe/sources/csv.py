@@ -99,6 +99,8 @@ def write_export_csv(
         .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("compression", compression)
         .csv(path)
     )

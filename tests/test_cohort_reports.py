@@ -1,8 +1,10 @@
 import math
+from collections import Counter, defaultdict
 
 import pytest
 
 from civicframe.plans import cohorts as c
+from civicframe.plans import election
 from tests.oracle import assert_same
 
 CASES = [
@@ -41,3 +43,20 @@ def test_approx_cohort_rates_within_rank_bound(spark, sf001):
         got = exact[key]["median_wealth"]
         ranks = [i + 1 for i, v in enumerate(vals) if v == got]
         assert ranks and min(abs(k - math.ceil(n / 2)) for k in ranks) <= max(1, math.ceil(0.01 * n))
+
+
+def test_elected_rate_histograms(spark, sf001):
+    rates = defaultdict(list)
+    for r in election.cohort_rates(spark, sf001).where("elected_rate is not null").collect():
+        rates["race", r.race].append(r.elected_rate)
+        rates["incumbent", str(r.incumbent).lower()].append(r.elected_rate)
+    found = defaultdict(dict)
+    for r in c.elected_rate_histograms(spark, sf001).collect():
+        found[r.grouping, r.group_value][r.bin] = r
+    assert set(found) == set(rates)
+    for group, values in rates.items():
+        lo, hi = min(values), max(values)
+        lo, hi = (lo, hi) if hi > lo else (lo - 0.5, hi + 0.5)
+        expected = Counter(min(99, math.floor((v - lo) * 100 / (hi - lo))) for v in values)
+        assert {b: r["count"] for b, r in found[group].items()} == {b: expected[b] for b in range(100)}
+        assert math.isclose(sum(r.probability for r in found[group].values()), 1)

@@ -74,3 +74,9 @@ def test_export_tables_one_folder_each(spark):
     assert spark.read.parquet(paths["full"]).count() == 2
     export_tables({"full": b}, root)
     assert spark.read.parquet(paths["full"]).count() == 1
+
+
+def test_outer_white_space_survives_a_round_trip(spark, tmp_path):
+    table = spark.createDataFrame([(" 1", "  "), ("a ", "b")], "a string, b string")
+    path = write_export_csv(table, f"{tmp_path}/out")
+    assert sorted(map(tuple, read_export_csv(spark, path, None).collect())) == [(" 1", "  "), ("a ", "b")]

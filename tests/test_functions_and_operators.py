@@ -146,3 +146,18 @@ def test_running_sum_matches_sorted_python(spark, max_task_rows):
             run += r[2]
             assert got[(r[0], r[1])][0] == pos
             assert got[(r[0], r[1])][1] == pytest.approx(run)
+
+
+def test_money_with_a_line_break_is_unusable(spark):
+    table = spark.createDataFrame([("12,50",), ("12,50\n",)], "v string")
+    assert [r[0] is None for r in table.select(decimal_comma("v")).collect()] == [False, True]
+
+
+def test_running_sum_orders_nulls_alike_at_any_bucket_size(spark):
+    table = spark.createDataFrame([(i, None if i % 10 == 0 else float(i * 7 % 50)) for i in range(100)], "id long, v double")
+    for descending in (False, True):
+        places = [
+            {r.id: r.position for r in running_sum(table, "v", ["id"], descending=descending, max_task_rows=n).collect()}
+            for n in (1000, 20)
+        ]
+        assert places[0] == places[1]

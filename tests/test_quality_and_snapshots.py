@@ -2,6 +2,7 @@ import pytest
 
 from civicframe.plans import quality as q
 from civicframe.plans import snapshots as s
+from civicframe.sources.tables import read_assets
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -61,3 +62,17 @@ def test_merge_latest_is_order_independent(spark):
     kb = sorted(tuple(r) for r in s.merge_latest(b, ["candidate_id", "round"], "generated_at", ["outcome", "status"]).collect())
     assert ka == kb
     assert ka[0] == (1, 1, datetime(2024, 12, 2), "b", "z")
+
+
+def test_quarantines_of_earlier_calls_stay_readable(spark, sf001, odd):
+    first = q.asset_value_quarantine(spark, sf001)
+    rows = first.count()
+    q.asset_value_quarantine(spark, odd)
+    assert first.count() == rows
+
+
+def test_quarantine_and_accepted_rows_are_separate_tables(spark, sf001, tmp_path):
+    quarantined = q.asset_value_quarantine(spark, sf001, str(tmp_path))
+    accepted = spark.read.parquet(f"{tmp_path}/accepted")
+    assert accepted.where("asset_value is null or asset_value <= 0").count() == 0
+    assert accepted.count() + quarantined.count() == q.asset_value_routes(read_assets(spark, sf001)).count()
