@@ -25,8 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
-#: Words that a Python worker remembers between batches; forgetting costs time only.
-KNOWN_WORDS = 500_000
+#: Words after which a Python worker starts a new memory; it keeps the last full one, so frequent words stay.
+KNOWN_WORDS = 250_000
 _LETTER, _STOP = "a-zA-Zß-öø-ÿ", ".,;:!?\n"
 # Words begin at marks, and at a stop that follows a letter if no piece joins those two.
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
@@ -47,13 +47,15 @@ class PieceCodec:
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i] and not model.is_byte(i)}
         self.scores = [model.get_score(i) for i in every]
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.ids))
+        # Every beginning of a piece, with the piece's id where it is one.
+        self.parts = {p[:n]: -1 for p in self.ids for n in range(1, len(p))} | self.ids
         self.plain = [b"" if s else p.replace(MARK, " ").encode() for p, s in zip(self.pieces, special, strict=True)]
         for byte, i in enumerate(self.byte_ids):
             self.plain[i] = bytes([byte])
         joined = re.compile(f"[{_LETTER}][{_STOP}]")
         self.words = (_WORD if any(map(joined.search, self.ids)) else _WORD_OR_STOP).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.apart = lru_cache(1 << 19)(self._apart)
 
     def merged(self, text: str) -> list[str]:
@@ -73,21 +75,24 @@ class PieceCodec:
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each distinct word with its ids as 32-bit integers."""
-        states, before = [_UNKNOWN], ""
-        piece_of, apart, longest = self.ids.get, self.apart, self.longest
+        # Per prefix its state, and where those parts begin that some piece can continue.
+        states, open_starts, before = [_UNKNOWN], [[]], ""
+        part, apart = self.parts.get, self.apart
         for word in sorted(words):
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del states[shared + 1 :]
+            del states[shared + 1 :], open_starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                state = _UNKNOWN
-                for start in range(end - longest if end > longest else 0, end):
-                    piece = piece_of(word[start:end])
-                    if piece is not None and apart(states[start], piece):
-                        state = piece
-                        break
+                state, still_open = _UNKNOWN, []
+                for start in (*open_starts[end - 1], end - 1):
+                    piece = part(word[start:end])
+                    if piece is not None:
+                        still_open.append(start)
+                        if piece >= 0 and state == _UNKNOWN and apart(states[start], piece):
+                            state = piece
                 states.append(state)
+                open_starts.append(still_open)
             before, end, found = word, len(word), []
             while end:
                 piece = states[end]
@@ -103,9 +108,11 @@ class PieceCodec:
         """The ids of each text. An empty text has none; NULL stays NULL."""
         split = [None if t is None else self.words(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         fresh = {w for words in split if words for w in words}.difference(self.known)
-        self.known.update(self.encode_words(fresh))
+        again = fresh & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        self.known.update(self.encode_words(fresh - again))
         for words in split:
             yield None if words is None else b"".join(map(self.known.__getitem__, words))
 
