@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.operators.keys import join_on_keys
@@ -31,27 +31,23 @@ def value_proportions(df: DataFrame, column: str, name: str = "proportion") -> D
 def describe_numeric(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum per column (and group), as numbers.
 
-    One row per (group, column): the columns are unpivoted first so one
-    aggregation covers all of them.
+    One row per (group, column), from a single aggregation. Without keys an
+    empty table still gives a row per column, with a count of 0.
     """
-    long = df.select(
-        *keys,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                    for c in columns
-                ]
-            )
-        ).alias("__cv"),
-    ).select(*keys, "__cv.column_name", "__cv.value")
-    return long.groupBy(*keys, "column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+
+    def summary(column: str) -> Column:
+        value = F.col(column).cast("double")
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count(value).alias("count"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("stddev"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+        )
+
+    summaries = df.groupBy(*keys).agg(F.array(*[summary(c) for c in columns]).alias("__summaries"))
+    return summaries.select(*keys, F.inline("__summaries"))
 
 
 def describe_by_cohort(df: DataFrame, flag: str, columns: Sequence[str]) -> DataFrame:

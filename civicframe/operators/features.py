@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -126,7 +126,9 @@ def encoder_pipeline(
     """Index, one-hot encode (last index dropped), assemble and min-max scale.
 
     Categorical inputs must be text columns (see ``as_label``); assembled
-    order is the categorical blocks, then the numeric columns.
+    order is the categorical blocks, then the numeric columns. With
+    ``handle_invalid="keep"`` no row is lost: a missing label, or one not seen
+    in fitting, gets a block of zeros, and a missing number becomes NaN.
     """
     idx_out = [f"{c}__idx" for c in categorical]
     ohe_out = [f"{c}__ohe" for c in categorical]
@@ -136,8 +138,8 @@ def encoder_pipeline(
         stringOrderType="frequencyDesc",
         handleInvalid=handle_invalid,
     )
-    encoder = OneHotEncoder(inputCols=idx_out, outputCols=ohe_out, dropLast=True, handleInvalid=handle_invalid)
-    assembler = VectorAssembler(inputCols=ohe_out + list(numeric), outputCol="features")
+    encoder = OneHotEncoder(inputCols=idx_out, outputCols=ohe_out, dropLast=True)
+    assembler = VectorAssembler(inputCols=ohe_out + list(numeric), outputCol="features", handleInvalid=handle_invalid)
     scaler = MinMaxScaler(inputCol="features", outputCol=output)
     return Pipeline(stages=[indexer, encoder, assembler, scaler])
 
@@ -156,5 +158,6 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """Load a saved pipeline into the given session."""
+    return PipelineModel.read().session(spark).load(path)

@@ -22,6 +22,7 @@ from civicframe.plans.election import (
     councillor_scope,
     wealth_per_candidate,
 )
+from civicframe.session import materialize
 from civicframe.sources.tables import CANDIDATES, collapse_copies, read_candidates
 
 
@@ -58,6 +59,37 @@ def age_histogram(spark: SparkSession, folder: str, width: float = 10.0) -> Data
     return histogram_fixed_width(_clean(spark, folder), "age", width)
 
 
+def age_distribution_by_outcome(spark: SparkSession, folder: str, width: float = 10.0) -> DataFrame:
+    """Age histograms of elected and other candidates on shared bins, in every unit a chart may show.
+
+    ``count``, the outcome's ``probability`` and ``percent``, ``frequency``
+    (count per year of age) and ``density`` (probability per year of age).
+    """
+    known = _clean(spark, folder).where(F.col("age").isNotNull() & F.col("elected").isNotNull())
+    # A few hundred rows: one per outcome and age.
+    ages = materialize(known.groupBy("elected", "age").agg(F.count(F.lit(1)).alias("rows")), "ages_by_outcome")
+    bins = F.greatest(F.lit(1), F.ceil((F.max("age") - F.min("age")) / width)).cast("int")
+    span = F.broadcast(ages.agg(F.min("age").alias("lo"), bins.alias("bins")))
+    place = F.least(F.col("bins") - 1, F.floor((F.col("age") - F.col("lo")) / width)).cast("int")
+    counts = ages.crossJoin(span).groupBy("elected", place.alias("bin")).agg(F.sum("rows").alias("rows"))
+    every = ages.groupBy("elected").agg(F.sum("rows").alias("total")).crossJoin(span)
+    every = every.select("elected", "total", "lo", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"))
+    lower = F.col("lo") + F.col("bin") * width
+    count = F.coalesce("rows", F.lit(0))
+    probability = count / F.col("total")
+    return every.join(counts, ["elected", "bin"], "left").select(
+        "elected",
+        "bin",
+        lower.alias("lower"),
+        (lower + width).alias("upper"),
+        count.alias("count"),
+        probability.alias("probability"),
+        (100 * probability).alias("percent"),
+        (count / width).alias("frequency"),
+        (probability / width).alias("density"),
+    )
+
+
 def race_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each declared race over all raw filing rows (NULL is a value)."""
     raw = read_candidates(spark, folder).select(F.col("DS_COR_RACA").alias("race"))
@@ -225,6 +257,20 @@ SELECT g.bin, g.lo + g.bin * 10.0 AS lower, g.lo + (g.bin + 1) * 10.0 AS upper,
 FROM g LEFT JOIN b USING (bin)
 """
 
+AGE_DISTRIBUTION_BY_OUTCOME_SQL = f"""
+WITH a AS (SELECT age, elected FROM {CLEAN} c WHERE age IS NOT NULL AND elected IS NOT NULL),
+s AS (SELECT min(age) AS lo, greatest(1, CAST(ceil((max(age) - min(age)) / 10.0) AS INTEGER)) AS nb FROM a),
+t AS (SELECT elected, count(*) AS total FROM a GROUP BY elected),
+b AS (SELECT elected, CAST(least(nb - 1, floor((age - lo) / 10.0)) AS INTEGER) AS bin, count(*) AS cnt
+      FROM a, s GROUP BY 1, 2),
+g AS (SELECT t.elected, t.total, CAST(range AS INTEGER) AS bin, lo FROM t, s, range(0, (SELECT nb FROM s))),
+h AS (SELECT g.elected, g.bin, lo + g.bin * 10.0 AS lower, coalesce(cnt, 0) AS count, coalesce(cnt, 0) / total AS p
+      FROM g LEFT JOIN b ON g.elected = b.elected AND g.bin = b.bin)
+SELECT elected, bin, lower, lower + 10.0 AS upper, count, p AS probability, 100 * p AS percent,
+       count / 10.0 AS frequency, p / 10.0 AS density
+FROM h
+"""
+
 RACE_VALUE_COUNTS_SQL = """
 SELECT DS_COR_RACA AS race, count(*) AS count FROM candidate_filings GROUP BY 1
 """

@@ -3,6 +3,8 @@ approximate cohort rates."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +18,34 @@ from civicframe.operators.distributions import (
     xy_points,
 )
 from civicframe.operators.keys import join_on_keys
-from civicframe.operators.quantiles import approx_quantiles, exact_quantiles
+from civicframe.operators.quantiles import (
+    DEFAULT_MAX_TASK_VALUES,
+    approx_quantiles,
+    exact_quantiles,
+    numeric_values,
+    value_at_rank,
+)
 from civicframe.session import materialize
 from civicframe.plans.election import (
     materialized_cohorts,
     CANDIDACY_TABLE_SQL,
     CLEAN_ASSETS_SQL,
     CLEAN_CANDIDATES_SQL,
+    CLEAN_CANDIDATES_WITH_PARTY_SQL,
     CLEAN_SEATS_SQL,
     COHORT_KEYS,
     COHORT_RATES_SQL,
+    WEALTH_PER_CANDIDATE_SQL,
     candidacy_table,
     candidacy_table_df,
     clean_assets,
     clean_candidates,
+    clean_candidates_df,
     clean_seats,
     materialized_candidacies,
     wealth_per_candidate,
 )
+from civicframe.sources.tables import read_candidates
 
 
 def outcome_cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,41 +61,69 @@ def rate_wealth_correlation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def race_wealth_gap(spark: SparkSession, folder: str) -> DataFrame:
-    """Per race: candidacies, exact median wealth, winners and share elected."""
-    c = materialized_candidacies(spark, folder)
-    counts = c.groupBy("race").agg(
+def group_outcomes(candidacies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: candidacies, exact median wealth, winners and share elected.
+
+    NULL is a group value. Only a true outcome counts as elected.
+    """
+    counts = candidacies.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("candidacies"), F.count_if(F.col("elected")).alias("elected")
     )
-    med = exact_quantiles(c, ["race"], "wealth", [0.5], ["median_wealth"])
-    out = join_on_keys(counts, med, ["race"], "left")
-    return out.select(
-        "race",
-        F.col("candidacies").cast("bigint"),
+    medians = exact_quantiles(candidacies, keys, "wealth", [0.5], ["median_wealth"])
+    return join_on_keys(counts, medians, keys, "left").select(
+        *keys,
+        "candidacies",
         "median_wealth",
-        F.col("elected").cast("bigint"),
-        (F.col("elected") / F.col("candidacies")).cast("double").alias("elected_share"),
+        "elected",
+        (F.col("elected") / F.col("candidacies")).alias("elected_share"),
     )
 
 
+def race_wealth_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race: candidacies, exact median wealth, winners and share elected."""
+    return group_outcomes(materialized_candidacies(spark, folder), ["race"])
+
+
 def incumbency_wealth_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per incumbency: candidacies, exact median wealth, winners and share elected.
 
     Sitting councillors and challengers side by side, the comparison at the
     heart of the question whether incumbency and wealth go with winning.
     """
-    c = materialized_candidacies(spark, folder)
-    counts = c.groupBy("incumbent").agg(
-        F.count(F.lit(1)).alias("candidacies"), F.count_if(F.col("elected")).alias("elected")
-    )
-    med = exact_quantiles(c, ["incumbent"], "wealth", [0.5], ["median_wealth"])
-    out = join_on_keys(counts, med, ["incumbent"], "left")
-    return out.select(
-        "incumbent",
-        F.col("candidacies").cast("bigint"),
-        "median_wealth",
-        F.col("elected").cast("bigint"),
-        (F.col("elected") / F.col("candidacies")).cast("double").alias("elected_share"),
+    return group_outcomes(materialized_candidacies(spark, folder), ["incumbent"])
+
+
+def party_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per party: candidacies, exact median wealth, winners and share elected."""
+    candidates = clean_candidates_df(read_candidates(spark, folder), extra_columns=["party"])
+    rows = candidacy_table_df(candidates, clean_seats(spark, folder), wealth_per_candidate(spark, folder), ["party"])
+    return group_outcomes(materialize(rows, "party_candidacies"), ["party"])
+
+
+def with_wealth_decile(candidacies: DataFrame, max_task_values: int = DEFAULT_MAX_TASK_VALUES) -> DataFrame:
+    """Add ``decile``, 1 (poorest) to 10, a candidate's wealth position in the municipality.
+
+    With ``p`` of ``n`` rows strictly poorer the decile is
+    ``floor(10 p / n) + 1``, so equal wealth shares a decile. A row is above
+    decile ``d`` when at least ``d n / 10`` rows are poorer, that is, when the
+    value at that rank is smaller than its own. Nine exact order statistics per
+    municipality therefore decide all rows, and no municipality is sorted in one task.
+    """
+    sizes = candidacies.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"))
+    steps = sizes.select("unit_id", F.explode(F.expr("transform(sequence(1, 9), d -> (d * n + 9) div 10 - 1)")).alias("__r"))
+    values = numeric_values(candidacies, ["unit_id"], F.col("wealth"))
+    limits = value_at_rank(values, ["unit_id"], steps.distinct(), max_task_values).select("unit_id", "__r", "__x")
+    limits = steps.join(limits, ["unit_id", "__r"]).groupBy("unit_id").agg(F.collect_list("__x").alias("__limits"))
+    wealth = F.col("wealth").cast("double")
+    decile = F.size(F.filter("__limits", lambda limit: limit < wealth)) + 1
+    return candidacies.join(materialize(limits, "decile_limits"), "unit_id").withColumn("decile", decile).drop("__limits")
+
+
+def wealth_decile_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Share elected by wealth position within the municipality, for sitting councillors and for others."""
+    rows = materialize(with_wealth_decile(materialized_candidacies(spark, folder)), "candidacy_deciles")
+    return group_outcomes(rows, ["incumbent", "decile"]).select(
+        "incumbent", "decile", "candidacies", "elected", "elected_share", "median_wealth"
     )
 
 
@@ -274,6 +314,26 @@ SELECT incumbent, count(*) AS candidacies, quantile_cont(CAST(wealth AS DOUBLE),
 FROM {CANDIDACIES} c GROUP BY incumbent
 """
 
+PARTY_OUTCOMES_SQL = f"""
+SELECT c.party, count(*) AS candidacies, quantile_cont(CAST(w.wealth AS DOUBLE), 0.5) AS median_wealth,
+       count(*) FILTER (WHERE c.elected) AS elected,
+       CAST(count(*) FILTER (WHERE c.elected) AS DOUBLE) / count(*) AS elected_share
+FROM ({CLEAN_CANDIDATES_WITH_PARTY_SQL}) c
+JOIN ({CLEAN_SEATS_SQL}) s ON c.unit_id = s.unit_id AND c.election_id = s.election_id
+JOIN ({WEALTH_PER_CANDIDATE_SQL}) w ON c.unit_id = w.unit_id AND c.candidate_id = w.candidate_id
+GROUP BY c.party
+"""
+
+WEALTH_DECILE_OUTCOMES_SQL = f"""
+WITH r AS (SELECT *, rank() OVER (PARTITION BY unit_id ORDER BY wealth) - 1 AS poorer,
+                  count(*) OVER (PARTITION BY unit_id) AS n FROM {CANDIDACIES} c)
+SELECT incumbent, CAST(10 * poorer // n + 1 AS INTEGER) AS decile, count(*) AS candidacies,
+       count(*) FILTER (WHERE elected) AS elected,
+       CAST(count(*) FILTER (WHERE elected) AS DOUBLE) / count(*) AS elected_share,
+       quantile_cont(CAST(wealth AS DOUBLE), 0.5) AS median_wealth
+FROM r GROUP BY 1, 2
+"""
+
 EDUCATION_MEAN_WEALTH_SQL = f"""
 SELECT education, count(*) AS candidates, avg(CAST(wealth AS DOUBLE)) AS mean_wealth
 FROM {CANDIDACIES} c GROUP BY education

@@ -82,6 +82,7 @@ CANDIDATE_COLUMNS = {
     "DS_OCUPACAO": "occupation",
     "DT_NASCIMENTO": "birth_date",
     "DS_SIT_TOT_TURNO": "outcome",
+    "SG_PARTIDO": "party",
 }
 
 
@@ -376,7 +377,7 @@ SELECT NM_TIPO_ELEICAO AS election_type, CD_ELEICAO AS election_id, SG_UF AS sta
        coalesce(DS_OCUPACAO = 'VEREADOR', false) AS incumbent,
        CAST(2025 - year(CASE WHEN regexp_full_match(DT_NASCIMENTO, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
                              THEN try_strptime(DT_NASCIMENTO, '%d/%m/%Y') END) AS DOUBLE) AS age,
-       DS_SIT_TOT_TURNO AS outcome, DS_ESTADO_CIVIL AS marital_raw
+       DS_SIT_TOT_TURNO AS outcome, DS_ESTADO_CIVIL AS marital_raw, SG_PARTIDO AS party
 FROM (SELECT DISTINCT * FROM candidate_filings
       WHERE TRY_CAST(trim(NR_TURNO) AS INTEGER) = 1
         AND DS_ELEICAO = 'Eleições Municipais 2024' AND DS_CARGO = 'VEREADOR') s
@@ -390,7 +391,7 @@ CLEAN_CANDIDATES_BEFORE_CAP_SQL = f"""
 SELECT * FROM ({CANDIDATES_WITH_AGE_SQL}) a WHERE age < 232
 """
 
-CLEAN_CANDIDATES_SQL = f"""
+CLEAN_CANDIDATES_WITH_PARTY_SQL = f"""
 WITH b AS ({CLEAN_CANDIDATES_BEFORE_CAP_SQL}),
 f AS (SELECT quantile_cont(age, 0.75) + 1.5 * (quantile_cont(age, 0.75) - quantile_cont(age, 0.25)) AS cap FROM b),
 c AS (SELECT b.*, CASE WHEN age >= cap THEN cap ELSE age END AS capped FROM b, f)
@@ -403,11 +404,14 @@ SELECT election_type, election_id, state, unit_id, unit_name, CAST(candidate_id
             WHEN capped < 80 THEN '70 a 80' WHEN capped < 90 THEN '80 a 90'
             ELSE 'acima de 90' END AS age_band,
        CASE WHEN outcome IN ('ELEITO POR QP', 'ELEITO POR MÉDIA') THEN true
-            WHEN outcome IN ('SUPLENTE', 'NÃO ELEITO') THEN false END AS elected
+            WHEN outcome IN ('SUPLENTE', 'NÃO ELEITO') THEN false END AS elected,
+       party
 FROM c
 WHERE outcome IS NOT NULL AND outcome <> '#NULO'
 """
 
+CLEAN_CANDIDATES_SQL = f"SELECT * EXCLUDE (party) FROM ({CLEAN_CANDIDATES_WITH_PARTY_SQL}) p"
+
 PRICED_ASSETS_SQL = """
 SELECT CD_ELEICAO AS election_id, SG_UE AS unit_id, CAST(SQ_CANDIDATO AS BIGINT) AS candidate_id,
        DS_TIPO_BEM_CANDIDATO AS asset_type,

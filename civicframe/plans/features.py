@@ -4,8 +4,9 @@ reuse, training sets, a baseline regression and the end-to-end election run."""
 from __future__ import annotations
 
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.operators.features import (
@@ -21,7 +22,7 @@ from civicframe.operators.features import (
     vector_slots,
 )
 from civicframe.plans.election import COHORT_KEYS, COHORT_RATES_SQL, materialized_cohorts
-from civicframe.session import fresh_run_id, work_dir
+from civicframe.session import fresh_run_id, materialize, work_dir
 
 # Default split: a fifth of the cohorts for testing, with a fixed seed.
 TEST_RATIO = 0.2
@@ -36,9 +37,17 @@ def split_cohorts(cohorts: DataFrame) -> DataFrame:
     return label_split(cohorts, KEYS, TEST_RATIO, SPLIT_SEED)
 
 
+def train_and_test_cohorts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The cohorts as two stored tables, train and test, that hold every cohort once."""
+    train, test = split_tables(materialized_cohorts(spark, folder), KEYS, TEST_RATIO, SPLIT_SEED)
+    return materialize(train, "train_cohorts"), materialize(test, "test_cohorts")
+
+
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeatable train/test assignment of cohort rows (ratio 0.2, fixed seed)."""
-    return split_cohorts(materialized_cohorts(spark, folder)).select(*KEYS, "split")
+    """Repeatable train/test assignment of cohort rows (ratio 0.2, fixed seed), read from the two stored tables."""
+    train, test = train_and_test_cohorts(spark, folder)
+    both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    return both.select(*KEYS, "split")
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,27 +66,29 @@ def min_max_scaling(spark: SparkSession, folder: str) -> DataFrame:
     return scaled.select(*KEYS, "seats_scaled", F.col("median_wealth_scaled").alias("wealth_scaled"))
 
 
+def complete_cohorts(cohorts: DataFrame) -> DataFrame:
+    """Cohorts without NULL in any encoded column."""
+    return cohorts.dropna(subset=list(CATEGORICAL) + list(NUMERIC))
+
+
 def encoder_input(cohorts: DataFrame) -> DataFrame:
-    """Cohorts complete in every encoded column, with categorical columns as text labels."""
-    complete = cohorts.dropna(subset=list(CATEGORICAL) + list(NUMERIC))
-    return complete.select(
-        *KEYS,
-        *[as_label(complete, c).alias(f"{c}__label") for c in CATEGORICAL],
-        F.col("seats").cast("double").alias("seats__num"),
-        F.col("median_wealth").cast("double").alias("median_wealth__num"),
-        "elected_rate",
+    """The cohorts with the encoder's columns added: categories as text labels and numbers as doubles."""
+    return cohorts.select(
+        "*",
+        *[as_label(cohorts, c).alias(f"{c}__label") for c in CATEGORICAL],
+        *[F.col(c).cast("double").alias(f"{c}__num") for c in NUMERIC],
     )
 
 
 def cohort_encoder(handle_invalid: str = "error"):
     return encoder_pipeline(
-        [f"{c}__label" for c in CATEGORICAL], ["seats__num", "median_wealth__num"], handle_invalid
+        [f"{c}__label" for c in CATEGORICAL], [f"{c}__num" for c in NUMERIC], handle_invalid
     )
 
 
 def feature_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Scaled feature vectors of the cohorts, encoder fitted on all eligible cohorts."""
-    data = encoder_input(materialized_cohorts(spark, folder))
+    data = encoder_input(complete_cohorts(materialized_cohorts(spark, folder)))
     model = cohort_encoder().fit(data)
     return vector_slots(model.transform(data), KEYS, "features_scaled")
 
@@ -92,22 +103,22 @@ def feature_model_reuse(spark: SparkSession, folder: str, model_dir: str | None
     root = model_dir or work_dir(spark, "feature_model_reuse", fresh_run_id())
     cohorts = materialized_cohorts(spark, folder)
     cohorts.write.mode("overwrite").parquet(f"{root}/cohorts")
-    save_model(cohort_encoder().fit(encoder_input(cohorts)), f"{root}/encoder")
+    save_model(cohort_encoder().fit(encoder_input(complete_cohorts(cohorts))), f"{root}/encoder")
     fresh = spark.newSession()
-    reloaded = load_model(f"{root}/encoder")
-    again = encoder_input(fresh.read.parquet(f"{root}/cohorts"))
+    reloaded = load_model(fresh, f"{root}/encoder")
+    again = encoder_input(complete_cohorts(fresh.read.parquet(f"{root}/cohorts")))
     return vector_slots(reloaded.transform(again), KEYS, "features_scaled")
 
 
 def training_sets_df(cohorts: DataFrame) -> tuple[DataFrame, DataFrame, object]:
-    """Split, fit the encoder on training rows only, and encode both sides.
+    """Split, fit the encoder on training rows only, and add ``features_scaled`` to both sides.
 
-    Test rows can carry labels unseen in training; they get an all-zero block
-    for that column instead of failing.
+    Every cohort is in one of the two. A missing label, or one unseen in
+    training, gives a block of zeros, and a missing number gives NaN.
     """
     train, test = split_tables(encoder_input(cohorts), KEYS, TEST_RATIO, SPLIT_SEED)
     model = cohort_encoder(handle_invalid="keep").fit(train)
-    cols = [*KEYS, "features_scaled", "elected_rate"]
+    cols = [*cohorts.columns, "features_scaled"]
     return model.transform(train).select(*cols), model.transform(test).select(*cols), model
 
 
@@ -121,12 +132,12 @@ def training_sets(spark: SparkSession, folder: str) -> DataFrame:
 def elected_rate_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Linear regression of cohort elected rate on scaled features: test-set error.
 
-    Fitted on the training split (rows with a known rate) and scored on the
-    test split; returns one row of error measures and row counts.
+    Fitted on the training split and scored on the test split, both without
+    cohorts whose rate or numbers are unknown; returns one row of error
+    measures and row counts.
     """
     train, test, _ = training_sets_df(materialized_cohorts(spark, folder))
-    train = train.where(F.col("elected_rate").isNotNull())
-    test = test.where(F.col("elected_rate").isNotNull())
+    train, test = (side.dropna(subset=["elected_rate", *NUMERIC]) for side in (train, test))
     lr = LinearRegression(featuresCol="features_scaled", labelCol="elected_rate", regParam=0.01)
     model = lr.fit(train)
     scored = model.transform(test)
@@ -157,20 +168,16 @@ def election_study_run(spark: SparkSession, folder: str, out_dir: str | None = N
     full.write.mode("overwrite").parquet(f"{out_dir}/cohorts")
     saved = spark.read.parquet(f"{out_dir}/cohorts")
     train, test, model = training_sets_df(saved.drop("split"))
-    train.select(*KEYS, vector_to_list("features_scaled"), "elected_rate").write.mode("overwrite").parquet(
-        f"{out_dir}/train"
-    )
-    test.select(*KEYS, vector_to_list("features_scaled"), "elected_rate").write.mode("overwrite").parquet(
-        f"{out_dir}/test"
-    )
+    for name, side in (("train", train), ("test", test)):
+        features = vector_to_list("features_scaled").alias("features_scaled")
+        side.withColumn("features_scaled", features).write.mode("overwrite").parquet(f"{out_dir}/{name}")
     save_model(model, f"{out_dir}/encoder")
     return saved
 
 
-def vector_to_list(column: str):
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(F.col(column), "float64").alias(column)
+def vector_to_list(column: str) -> Column:
+    """A vector column as an array, with NULL where a number was missing."""
+    return F.transform(vector_to_array(F.col(column), "float64"), lambda x: F.when(~F.isnan(x), x))
 
 
 # Reference SQL (DuckDB).

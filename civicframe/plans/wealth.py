@@ -60,6 +60,19 @@ def top_units_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def poorest_units_box(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate wealth in the ten municipalities whose poorest candidate is poorest, with box-plot figures."""
+    wealth = materialized_wealth(spark, folder)
+    poorest = wealth.groupBy("unit_id").agg(F.min("wealth").alias("__min"))
+    poorest = top_k_rows(poorest, [F.col("__min").asc(), F.col("unit_id").asc()], TOP_UNITS, rank="unit_rank")
+    rows = materialize(join_on_keys(wealth, F.broadcast(poorest.drop("__min")), ["unit_id"]), "poorest_unit_rows")
+    figures = ("q1", "median", "q3", "lower_whisker", "upper_whisker")
+    out = join_on_keys(rows, box_stats(rows, ["unit_id"], "wealth").select("unit_id", *figures), ["unit_id"])
+    value = F.col("wealth").cast("double")
+    outlier = (value < F.col("lower_whisker")) | (value > F.col("upper_whisker"))
+    return out.select("unit_rank", "unit_id", "candidate_id", "wealth", *figures, outlier.alias("outlier"))
+
+
 def wealth_pareto(spark: SparkSession, folder: str) -> DataFrame:
     """Pareto table of candidate wealth: share and cumulative share by descending wealth."""
     w = materialized_wealth(spark, folder)
@@ -164,6 +177,21 @@ FROM f JOIN r USING (unit_id)
 GROUP BY f.unit_id, f.unit_rank, f.q1, f.median, f.q3
 """
 
+POOREST_UNITS_BOX_SQL = f"""
+WITH w AS ({WEALTH_PER_CANDIDATE_SQL}),
+t AS (SELECT unit_id, CAST(row_number() OVER (ORDER BY min(wealth), unit_id) AS INTEGER) AS unit_rank
+      FROM w GROUP BY unit_id QUALIFY unit_rank <= 10),
+r AS (SELECT t.unit_rank, w.*, CAST(w.wealth AS DOUBLE) AS v FROM w JOIN t USING (unit_id)),
+s AS (SELECT unit_id, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM r GROUP BY unit_id),
+b AS (SELECT s.*, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+             max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+      FROM s JOIN r USING (unit_id) GROUP BY ALL)
+SELECT unit_rank, unit_id, candidate_id, wealth, q1, median, q3, lower_whisker, upper_whisker,
+       v < lower_whisker OR v > upper_whisker AS outlier
+FROM r JOIN b USING (unit_id)
+"""
+
 WEALTH_PARETO_SQL = f"""
 WITH w AS ({WEALTH_PER_CANDIDATE_SQL}), t AS (SELECT CAST(sum(wealth) AS DOUBLE) AS total FROM w)
 SELECT row_number() OVER o AS position, candidate_id, unit_id, wealth,

@@ -7,6 +7,7 @@ CASES = [
     (c.age_dispersion, c.AGE_DISPERSION_SQL),
     (c.age_box_stats, c.AGE_BOX_STATS_SQL),
     (c.age_histogram, c.AGE_HISTOGRAM_SQL),
+    (c.age_distribution_by_outcome, c.AGE_DISTRIBUTION_BY_OUTCOME_SQL),
     (c.race_value_counts, c.RACE_VALUE_COUNTS_SQL),
     (c.gender_proportions, c.GENDER_PROPORTIONS_SQL),
     (c.marital_recode_check, c.MARITAL_RECODE_CHECK_SQL),

@@ -12,6 +12,8 @@ CASES = [
     (c.rate_wealth_correlation, c.RATE_WEALTH_CORRELATION_SQL),
     (c.race_wealth_gap, c.RACE_WEALTH_GAP_SQL),
     (c.incumbency_wealth_gap, c.INCUMBENCY_WEALTH_GAP_SQL),
+    (c.party_outcomes, c.PARTY_OUTCOMES_SQL),
+    (c.wealth_decile_outcomes, c.WEALTH_DECILE_OUTCOMES_SQL),
     (c.education_mean_wealth, c.EDUCATION_MEAN_WEALTH_SQL),
     (c.state_summary, c.STATE_SUMMARY_SQL),
     (c.unit_competition, c.UNIT_COMPETITION_SQL),
@@ -60,3 +62,12 @@ def test_elected_rate_histograms(spark, sf001):
         expected = Counter(min(99, math.floor((v - lo) * 100 / (hi - lo))) for v in values)
         assert {b: r["count"] for b, r in found[group].items()} == {b: expected[b] for b in range(100)}
         assert math.isclose(sum(r.probability for r in found[group].values()), 1)
+
+
+@pytest.mark.parametrize("max_task_values", [4, 1000])
+def test_wealth_decile_counts_poorer_rows(spark, max_task_values):
+    wealth = {"a": [5, 5, 5, 5], "b": [7], "c": [(i * 37) % 23 for i in range(60)], "d": [1, 2, 2, 3, 9]}
+    rows = [(unit, float(w)) for unit, values in wealth.items() for w in values]
+    found = c.with_wealth_decile(spark.createDataFrame(rows, "unit_id string, wealth double"), max_task_values).collect()
+    expected = Counter((u, w, 10 * sum(x < w for x in wealth[u]) // len(wealth[u]) + 1) for u, w in rows)
+    assert Counter((r.unit_id, r.wealth, r.decile) for r in found) == expected

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from civicframe.operators.features import label_indexes, one_hot_layout, split_tables, train_test_split
+from civicframe.operators.features import encoder_pipeline, label_indexes, one_hot_layout, split_tables, train_test_split
 from civicframe.plans import features as f
 from tests.oracle import assert_same
 
@@ -91,5 +91,26 @@ def test_training_sets_and_regression(spark, sf001):
     assert set(counts) <= {"train", "test"} and counts.get("train", 0) > 0
     widths = {r[0] for r in ts.select(F.size("features")).distinct().collect()}
     assert len(widths) == 1
+    # The encoder saw training rows only: their numbers span exactly 0 to 1.
+    number = F.element_at("features", -1)
+    assert tuple(ts.where("split = 'train'").agg(F.min(number), F.max(number)).first()) == pytest.approx((0, 1))
     reg = f.elected_rate_regression(spark, sf001).first()
     assert reg["train_rows"] > 0 and reg["test_rmse"] >= 0
+
+
+def test_train_and_test_hold_every_cohort_once(spark, odd):
+    cohorts = f.materialized_cohorts(spark, odd)
+    train, test = f.train_and_test_cohorts(spark, odd)
+    assert train.unionByName(test).exceptAll(cohorts).isEmpty() and train.count() + test.count() == cohorts.count()
+    encoded_train, encoded_test, _ = f.training_sets_df(cohorts)
+    assert encoded_train.drop("features_scaled").exceptAll(train).isEmpty() and encoded_train.count() == train.count()
+    assert encoded_test.drop("features_scaled").exceptAll(test).isEmpty() and encoded_test.count() == test.count()
+
+
+def test_encoder_keeps_missing_and_unseen_values(spark):
+    schema = "id int, x string, n double"
+    train = spark.createDataFrame([(1, "a", 0.0), (2, "a", 4.0), (3, "b", None), (4, None, 2.0)], schema)
+    model = encoder_pipeline(["x"], ["n"], handle_invalid="keep").fit(train)
+    test = spark.createDataFrame([(5, "new", 1.0)], schema)
+    found = model.transform(train.union(test)).select("id", f.vector_to_list("features_scaled").alias("v")).collect()
+    assert {r.id: r.v for r in found} == {1: [1, 0, 0], 2: [1, 0, 1], 3: [0, 1, None], 4: [0, 0, 0.5], 5: [0, 0, 0.25]}

@@ -12,7 +12,7 @@ from civicframe.functions import (
     outcome_flag,
     parse_decimal_comma,
 )
-from civicframe.operators.aggregates import correlation_by_cohort, value_proportions
+from civicframe.operators.aggregates import correlation_by_cohort, describe_numeric, value_proportions
 from civicframe.operators.distributions import histogram_auto, histogram_fixed_bins, share_of_total
 from civicframe.operators.ordering import running_sum, sort_by_category_order
 from civicframe.operators.outliers import (
@@ -161,3 +161,8 @@ def test_running_sum_orders_nulls_alike_at_any_bucket_size(spark):
             for n in (1000, 20)
         ]
         assert places[0] == places[1]
+
+
+def test_describe_numeric_of_no_rows(spark):
+    empty = spark.createDataFrame([], "a int, b double")
+    assert sorted(map(tuple, describe_numeric(empty, ["a", "b"]).collect())) == [(c, 0, None, None, None, None) for c in "ab"]
