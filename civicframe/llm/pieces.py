@@ -47,8 +47,7 @@ class PieceCodec:
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i] and not model.is_byte(i)}
         self.scores = [model.get_score(i) for i in every]
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        # Every beginning of a piece, with the piece's id where it is one.
-        self.parts = {p[:n]: -1 for p in self.ids for n in range(1, len(p))} | self.ids
+        self.first_letters = self._letters()
         self.plain = [b"" if s else p.replace(MARK, " ").encode() for p, s in zip(self.pieces, special, strict=True)]
         for byte, i in enumerate(self.byte_ids):
             self.plain[i] = bytes([byte])
@@ -58,6 +57,14 @@ class PieceCodec:
         self.older: dict[str, bytes] = {}
         self.apart = lru_cache(1 << 19)(self._apart)
 
+    def _letters(self) -> dict[str, tuple[int, dict]]:
+        """All pieces letter by letter: the id of the piece that ends at a letter, or -1, and the letters after it."""
+        parts = {p[:n]: -1 for p in self.ids for n in range(1, len(p))} | self.ids
+        after: dict[str, dict] = {p: {} for p in ("", *parts)}
+        for p, piece in parts.items():
+            after[p[:-1]][p[-1]] = (piece, after[p])
+        return after[""]
+
     def merged(self, text: str) -> list[str]:
         """Merge neighbours by score, the leftmost first among equals, until none can merge."""
         parts = list(text)
@@ -75,24 +82,26 @@ class PieceCodec:
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each distinct word with its ids as 32-bit integers."""
-        # Per prefix its state, and where those parts begin that some piece can continue.
-        states, open_starts, before = [_UNKNOWN], [[]], ""
-        part, apart = self.parts.get, self.apart
+        # Per prefix its state, and the open parts at its end: the state before each and the letters that can continue it.
+        states, open_parts, before = [_UNKNOWN], [[]], ""
+        first, apart = self.first_letters, self.apart
         for word in sorted(words):
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del states[shared + 1 :], open_starts[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                state, still_open = _UNKNOWN, []
-                for start in (*open_starts[end - 1], end - 1):
-                    piece = part(word[start:end])
-                    if piece is not None:
-                        still_open.append(start)
-                        if piece >= 0 and state == _UNKNOWN and apart(states[start], piece):
+            del states[shared + 1 :], open_parts[shared + 1 :]
+            state, still_open = states[-1], open_parts[-1]
+            for letter in word[shared:]:
+                parts, state, still_open = (*still_open, (state, first)), _UNKNOWN, []
+                for left, letters in parts:
+                    if letter in letters:
+                        piece, letters = letters[letter]
+                        if letters:
+                            still_open.append((left, letters))
+                        if state == _UNKNOWN and piece >= 0 and apart(left, piece):
                             state = piece
                 states.append(state)
-                open_starts.append(still_open)
+                open_parts.append(still_open)
             before, end, found = word, len(word), []
             while end:
                 piece = states[end]
@@ -109,7 +118,7 @@ class PieceCodec:
         split = [None if t is None else self.words(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.older, self.known = self.known, {}
-        fresh = {w for words in split if words for w in words}.difference(self.known)
+        fresh = set().union(*filter(None, split)).difference(self.known)
         again = fresh & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
         self.known.update(self.encode_words(fresh - again))
