@@ -14,6 +14,7 @@ another if merging leaves the two as they are. One path remains.
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -55,6 +56,7 @@ class PieceCodec:
         self.words = (_WORD if any(map(joined.search, self.ids)) else _WORD_OR_STOP).findall
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.ends = lru_cache(None)(self._ends)  # one entry per piece at most
         self.apart = lru_cache(1 << 19)(self._apart)
 
     def _letters(self) -> dict[str, tuple[int, dict]]:
@@ -65,20 +67,46 @@ class PieceCodec:
             after[p[:-1]][p[-1]] = (piece, after[p])
         return after[""]
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours by score, the leftmost first among equals, until none can merge."""
-        parts = list(text)
-        while True:
+    def _ends(self, piece: int) -> tuple[list[tuple[str, float]], ...] | None:
+        """The first and the last parts of a piece while merging builds it; None if merging ends elsewhere.
+
+        Each part comes with the score of the merge that replaces it. Neighbours merge by
+        score, the leftmost first among equals, until none can merge.
+        """
+        parts, first, last, reached = list(self.pieces[piece]), [], [], math.inf
+        while len(parts) > 1:
             pairs = [(-self.scores[i], k) for k in range(len(parts) - 1) if (i := self.ids.get(parts[k] + parts[k + 1])) is not None]
             if not pairs:
-                return parts
-            k = min(pairs)[1]
+                return None
+            score, k = min(pairs)
+            reached = min(reached, -score)
+            if k == 0:
+                first.append((parts[0], reached))
+            if k == len(parts) - 2:
+                last.append((parts[-1], reached))
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        whole = (parts[0], -math.inf)
+        return [*first, whole], [*last, whole]
 
     def _apart(self, left: int, right: int) -> bool:
-        """Whether merging leaves the two pieces as they are; ``left`` is unknown at a word's start."""
-        own = [self.pieces[i] for i in (left, right) if i != _UNKNOWN]
-        return self.merged("".join(own)) == own
+        """Whether merging leaves the two pieces as they are; ``left`` is unknown at a word's start.
+
+        Both grow as they would alone, unless the parts that touch merge before either is replaced.
+        """
+        if left == _UNKNOWN or (ends := self.ends(right)) is None:
+            return self.ends(right) is not None
+        touching, after = iter(self.ends(left)[1]), iter(ends[0])
+        (one, one_until), (two, two_until) = next(touching), next(after)
+        while True:
+            both = self.ids.get(one + two)
+            if both is not None and self.scores[both] > one_until and self.scores[both] >= two_until:
+                return False
+            if one_until == two_until == -math.inf:
+                return True
+            if one_until >= two_until:
+                one, one_until = next(touching)
+            else:
+                two, two_until = next(after)
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each distinct word with its ids as 32-bit integers."""
