@@ -40,6 +40,15 @@ def _range_stats(vals: DataFrame, gk: list[str]) -> DataFrame:
     )
 
 
+def _bar_height(stat: str, count: Column, width: Column) -> Column:
+    """A bin's count in another unit, given the group's size ``__m``."""
+    share = count / F.col("__m")
+    heights = {"probability": share, "percent": share * 100, "frequency": count / width, "density": share / width}
+    if stat not in heights:
+        raise ValueError(f"stat must be one of {STATS}")
+    return heights[stat].cast("double").alias(stat)
+
+
 def _equal_bins(vals: DataFrame, gk: list[str], stats: DataFrame, stat: str) -> DataFrame:
     """Histogram of ``vals`` given per-group ``__lo``, ``__hi`` and ``__nb`` (bin count)."""
     lo, hi, nb = F.col("__lo"), F.col("__hi"), F.col("__nb")
@@ -55,17 +64,8 @@ def _equal_bins(vals: DataFrame, gk: list[str], stats: DataFrame, stat: str) ->
     upper = F.when(F.col("bin") == nb - 1, hi).otherwise(lo + (F.col("bin") + 1) * width)
     count = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
     cols = [*gk, F.col("bin").cast("int").alias("bin"), lower.alias("lower"), upper.alias("upper"), count.alias("count")]
-    prob = count / F.col("__m")
-    if stat == "probability":
-        cols.append(prob.cast("double").alias("probability"))
-    elif stat == "percent":
-        cols.append((prob * 100).cast("double").alias("percent"))
-    elif stat == "frequency":
-        cols.append((count / width).cast("double").alias("frequency"))
-    elif stat == "density":
-        cols.append((prob / width).cast("double").alias("density"))
-    elif stat != "count":
-        raise ValueError(f"stat must be one of {STATS}")
+    if stat != "count":
+        cols.append(_bar_height(stat, count, width))
     return out.select(*cols)
 
 
@@ -112,10 +112,8 @@ def histogram_fixed_width(
         (lo + (F.col("bin") + 1) * F.lit(w)).alias("upper"),
         count.alias("count"),
     ]
-    if stat == "probability":
-        cols.append((count / F.col("__m")).cast("double").alias("probability"))
-    elif stat != "count":
-        raise ValueError("fixed-width histograms support count and probability")
+    if stat != "count":
+        cols.append(_bar_height(stat, count, F.lit(w)))
     return drop_const_key(out.select(*cols))
 
 
@@ -143,9 +141,8 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from minimum to maximum.
 
     Bandwidth is Scott's rule, ``stddev_samp * m^(-1/5)``; the curve has unit
-    area. Equal values are counted once, then each distinct value yields one
-    kernel term per grid point, and the terms are summed per point with
-    map-side combining, so every task sends at most one partial sum per point.
+    area. Equal values are counted once. One aggregation then sums the kernel
+    terms of all grid points side by side, so every task sends a single row.
     Fewer than two values or no spread gives no rows.
     """
     vals = _vals(df, [], value)
@@ -159,20 +156,14 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     counted = vals.groupBy("__v").agg(F.count(F.lit(1)).alias("__c"))
     joined = counted.crossJoin(F.broadcast(stats))
     step = (F.col("__max") - F.col("__min")) / F.lit(points - 1)
-    terms = F.transform(
-        F.sequence(F.lit(0), F.lit(points - 1)),
-        lambda k: F.struct(
-            k.alias("point"),
-            (F.col("__c") * F.exp(-F.pow((F.col("__min") + k * step - F.col("__v")) / F.col("__h"), 2) / 2)).alias(
-                "term"
-            ),
-        ),
-    )
-    exploded = joined.select("__m", "__h", "__min", "__max", F.inline(terms))
-    sums = exploded.groupBy("point", "__m", "__h", "__min", "__max").agg(F.sum("term").alias("__s"))
+    sums = [
+        F.sum(F.col("__c") * F.exp(-F.pow((F.col("__min") + F.lit(k) * step - F.col("__v")) / F.col("__h"), 2) / 2))
+        for k in range(points)
+    ]
+    whole = joined.agg(*[F.first(c).alias(c) for c in ("__m", "__h", "__min", "__max")], F.array(*sums).alias("__sums"))
     norm = F.col("__m") * F.col("__h") * F.lit(math.sqrt(2 * math.pi))
-    return sums.select(
-        F.col("point").cast("int").alias("point"),
+    return whole.where(F.col("__m").isNotNull()).select("*", F.posexplode("__sums").alias("point", "__s")).select(
+        "point",
         (F.col("__min") + F.col("point") * step).alias("x"),
         (F.col("__s") / norm).alias("density"),
     )

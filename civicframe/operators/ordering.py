@@ -1,32 +1,21 @@
 """Sorting, top-k and running sums in a global order.
 
 A window with no partition key moves every row into one task. Running sums
-and positions over a whole table therefore use two levels: rows are cut into
-order-preserving buckets by value ranges taken from a quantile sketch, each
-bucket is summed with a window partitioned by bucket, and offsets come from a
-small table of bucket totals. A single value repeated more often than one
-bucket can hold gets its own bucket, split further by the first tie-breaker.
+and positions over a whole table therefore range-partition the rows on their
+full order, sum within each partition, and add the totals of the partitions
+before it. Since the tie-breakers take part in the ranges, a heavily repeated
+value is split like any other.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from civicframe.functions.recode import category_position
-
-# Rows one bucket may hold: a bucket is sorted in one task, and that sort
-# spills to disk, so buckets can be large; fewer buckets keep the sketch and
-# the split list sent to the tasks small.
-DEFAULT_MAX_TASK_ROWS = 20_000_000
-SUB_GRID = 256
+from civicframe.session import materialize
 
 
 def sort_by_category_order(
@@ -67,25 +56,6 @@ def top_k_rows(df: DataFrame, order: Sequence[Column], k: int, rank: str | None
     return top
 
 
-def _is_numeric(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, NumericType)
-
-
-def _bucket_bounds(df: DataFrame, key: str, buckets: int) -> list[float]:
-    grid = [i / buckets for i in range(1, buckets)]
-    # Rank error n / accuracy stays a quarter of a bucket; memory is O(accuracy).
-    accuracy = max(10_000, 4 * buckets)
-    bounds = df.select(F.percentile_approx(key, grid, accuracy)).first()[0] or []
-    splits: list[float] = []
-    repeated = {b for b, n in Counter(bounds).items() if n > 1}
-    for b in sorted(set(bounds)):
-        splits.append(float(b))
-        if b in repeated:
-            # Give a heavily repeated value a bucket of its own: [b, next double).
-            splits.append(float(np.nextafter(b, math.inf)))
-    return sorted(set(splits))
-
-
 def running_sum(
     df: DataFrame,
     lead: str,
@@ -95,85 +65,47 @@ def running_sum(
     position: str = "position",
     running: str = "running_total",
     total: str = "grand_total",
-    max_task_rows: int = DEFAULT_MAX_TASK_ROWS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add 1-based position, running sum and grand total in a global order.
 
-    The order is ``lead`` (numeric; descending if asked) and then the
-    ``tiebreak`` columns ascending, which should make the order total. With
-    ``value=None`` only positions are computed (the running sum counts rows).
+    The order is ``lead`` (descending if asked) and then the ``tiebreak``
+    columns ascending, which should make the order total. NULL comes first in
+    ascending and last in descending order. With ``value=None`` only positions
+    are computed (the running sum counts rows). A NULL value adds nothing.
 
-    Up to ``max_task_rows`` rows are ordered in one task. Beyond that, about
-    ``2 n / max_task_rows`` bucket bounds are taken from a sketch and sent to
-    the tasks (a few hundred kilobytes even for 10^12 rows).
+    Rows are cut into ``partitions`` ranges, by default as many as Spark's
+    shuffles have; only one row per range is brought together.
     """
-    val = F.col(value) if value else F.lit(1).cast("bigint")
-    base = df.withColumn("__val", val).withColumn(
-        "__key", (-F.col(lead) if descending else F.col(lead)).cast("double")
-    )
     order = [F.col(lead).desc() if descending else F.col(lead).asc()] + [F.col(t).asc() for t in tiebreak]
-    totals = base.agg(F.count(F.lit(1)).alias("__n"), F.sum("__val").alias(total))
-    n = df.count()
-    if n <= max_task_rows:
-        w = Window.orderBy(*order)
-        out = base.select(
-            *df.columns,
-            F.row_number().over(w).cast("bigint").alias(position),
-            F.sum("__val").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(running),
-        )
-        return out.crossJoin(F.broadcast(totals.select(total)))
-
-    buckets = max(2, math.ceil(2 * n / max_task_rows))
-    splits = [-math.inf] + _bucket_bounds(base.where(F.col("__key").isNotNull()), "__key", buckets) + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="__key", outputCol="__b1", handleInvalid="keep")
-    # NULL comes first in ascending order and last in descending order, as in a plain sort.
-    null_key = F.lit(math.inf if descending else -math.inf)
-    keyed = bucketizer.transform(base.withColumn("__key", F.coalesce("__key", null_key)))
-    keyed = keyed.withColumn("__b2", F.lit(0))
-    if tiebreak and _is_numeric(df, tiebreak[0]):
-        sizes = keyed.groupBy("__b1").agg(F.count(F.lit(1)).alias("__bn"))
-        heavy = sizes.where(F.col("__bn") > max_task_rows)
-        t0 = tiebreak[0]
-        grid = [i / SUB_GRID for i in range(1, SUB_GRID)]
-        sub = (
-            keyed.join(heavy, "__b1", "left_semi")
-            .groupBy("__b1")
-            .agg(F.percentile_approx(F.col(t0).cast("double"), grid, 10_000).alias("__g"))
+    ranges = [partitions, *order] if partitions else order
+    val = F.col(value) if value else F.lit(1).cast("bigint")
+    rows = df.withColumn("__val", val).repartitionByRange(*ranges).withColumn("__part", F.spark_partition_id())
+    # Stored, because a second run could draw the ranges differently.
+    rows = materialize(rows, "ordered")
+    parts = Window.orderBy("__part")
+    before, every = parts.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    offsets = (
+        rows.groupBy("__part")
+        .agg(F.count(F.lit(1)).alias("__rows"), F.sum("__val").alias("__sum"))
+        .select(
+            "__part",
+            F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__rows_before"),
+            F.sum("__sum").over(before).alias("__sum_before"),
+            F.sum("__sum").over(every).alias(total),
         )
-        keyed = keyed.join(sub, "__b1", "left").withColumn(
-            "__b2",
-            F.when(
-                F.col("__g").isNotNull(),
-                F.size(F.filter("__g", lambda g: g < F.col(t0).cast("double"))),
-            ).otherwise(F.lit(0)),
-        ).drop("__g")
-    w = Window.partitionBy("__b1", "__b2").orderBy(*order)
-    local = keyed.select(
-        *df.columns,
-        "__b1",
-        "__b2",
-        "__val",
-        F.row_number().over(w).alias("__pos"),
-        F.sum("__val").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__run"),
-    )
-    per_bucket = keyed.groupBy("__b1", "__b2").agg(
-        F.count(F.lit(1)).alias("__bn"), F.sum("__val").alias("__bs")
     )
-    wb = Window.orderBy("__b1", "__b2").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "__b1",
-        "__b2",
-        F.coalesce(F.sum("__bn").over(wb), F.lit(0)).alias("__off_n"),
-        F.sum("__bs").over(wb).alias("__off_s"),
+    within = Window.partitionBy("__part").orderBy(*order)
+    local = rows.withColumn("__place", F.row_number().over(within)).withColumn(
+        "__run", F.sum("__val").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    joined = local.join(offsets, ["__b1", "__b2"])
-    run = F.when(F.col("__off_s").isNull(), F.col("__run")).otherwise(F.col("__off_s") + F.col("__run"))
-    out = joined.select(
+    run = F.coalesce(F.col("__sum_before") + F.col("__run"), "__run", "__sum_before")
+    return local.join(F.broadcast(offsets), "__part").select(
         *df.columns,
-        (F.col("__off_n") + F.col("__pos")).cast("bigint").alias(position),
+        (F.col("__rows_before") + F.col("__place")).cast("bigint").alias(position),
         run.alias(running),
+        total,
     )
-    return out.crossJoin(F.broadcast(totals.select(total)))
 
 
 def cumulative_proportion(

@@ -35,7 +35,6 @@ C = "__qc"
 DEFAULT_MAX_TASK_VALUES = 2_000_000
 SKETCH_GRID = 1000
 SKETCH_ACCURACY = 20_000
-MAX_REFINEMENTS = 12
 
 
 def numeric_values(df: DataFrame, keys: Sequence[str], value: str | Column) -> DataFrame:
@@ -120,17 +119,20 @@ def _refine(vals: DataFrame, gk: list[str], brackets: DataFrame, max_task_values
     a sketch pass proposing tighter bounds from a grid of approximate
     quantiles, and a count pass that verifies them exactly. A proposed bound
     is kept only if the target rank provably stays inside the bracket, so the
-    result is exact whatever the sketch's error.
+    result is exact whatever the sketch's error. A bracket stays open only while
+    it shrinks, so the rounds end.
     """
     grid = [i / SKETCH_GRID for i in range(1, SKETCH_GRID)]
     bk = gk + ["__r"]
     v = F.col(V)
-    for round_ in range(MAX_REFINEMENTS):
+    first_round = True
+    while True:
         brackets = materialize(brackets, "quantile_brackets")
         open_ = brackets.where(F.col("__open")).drop("__open")
-        if open_.limit(1).count() == 0:
-            break
-        if round_ == 0:
+        if open_.isEmpty():
+            return brackets
+        if first_round:
+            first_round = False
             # All brackets still span their whole group: one sketch per group.
             sketch = vals.groupBy(*gk).agg(F.percentile_approx(V, grid, SKETCH_ACCURACY).alias("__grid"))
             prop = join_on_keys(open_, sketch, gk)
@@ -178,7 +180,6 @@ def _refine(vals: DataFrame, gk: list[str], brackets: DataFrame, max_task_values
             ((new_size < F.col("__size")) & (distinct > max_task_values)).alias("__open"),
         )
         brackets = brackets.where(~F.col("__open")).unionByName(prop)
-    return brackets
 
 
 def _bracketed_ranks(vals: DataFrame, gk: list[str], targets: DataFrame, max_task_values: int) -> DataFrame:

@@ -155,6 +155,8 @@ def clean_candidates_df(
     columns such as ``marital_raw`` (the label before the merge) or ``outcome``.
     """
     df = candidates_before_age_cap(filings, genders, excluded_education, excluded_races)
+    # Read twice, for the fence and for the rows; stored, the filings are scanned and de-duplicated once.
+    df = materialize(df, "candidates_before_cap")
     fence = age_fence(df).select(F.col("upper_bound").alias("__age_cap"))
     capped = df.crossJoin(F.broadcast(fence)).withColumn(
         "age",

@@ -43,12 +43,18 @@ def _strip_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
+def _short(value: Column) -> Column:
+    """Values of up to 63 bytes as they are, longer ones as a 64-digit digest."""
+    return F.when(F.octet_length(value) < 64, value).otherwise(F.sha2(value, 256))
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, blanks, sentinels and exact distinct values for every column.
 
     Counts of NULLs, blanks and sentinels for all columns come from one
     aggregation; distinct values from one shuffle of (column, value) pairs,
-    combined map-side so repeated values cost little.
+    combined map-side so repeated values cost little. Long values take part as
+    their digest, so no long text is shuffled.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -79,7 +85,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     ).select("__rows", "__c.*")
     pairs = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), _short(F.col(c).cast("string")).alias("value")) for c in cols])
         ).alias("__p")
     ).select("__p.*")
     distinct = (

@@ -13,7 +13,13 @@ from civicframe.functions import (
     parse_decimal_comma,
 )
 from civicframe.operators.aggregates import correlation_by_cohort, describe_numeric, value_proportions
-from civicframe.operators.distributions import histogram_auto, histogram_fixed_bins, share_of_total
+from civicframe.operators.distributions import (
+    density_curve,
+    histogram_auto,
+    histogram_fixed_bins,
+    histogram_fixed_width,
+    share_of_total,
+)
 from civicframe.operators.ordering import running_sum, sort_by_category_order
 from civicframe.operators.outliers import (
     box_stats,
@@ -130,15 +136,15 @@ def test_category_order_sort_drops_unlisted(spark):
     assert got == ["low", "high"]
 
 
-@pytest.mark.parametrize("max_task_rows", [2_000_000, 40])
-def test_running_sum_matches_sorted_python(spark, max_task_rows):
+@pytest.mark.parametrize("partitions", [None, 1, 7])
+def test_running_sum_matches_sorted_python(spark, partitions):
     import random
 
     random.seed(4)
     rows = [(i, f"u{i % 3}", float(random.choice([5, 5, 5, 7, 11]) if i % 4 else random.randint(1, 1000))) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, unit string, w double")
     for desc in (False, True):
-        out = running_sum(df, "w", ["id", "unit"], "w", descending=desc, max_task_rows=max_task_rows).collect()
+        out = running_sum(df, "w", ["id", "unit"], "w", descending=desc, partitions=partitions).collect()
         got = {(r.id, r.unit): (r.position, r.running_total) for r in out}
         ordered = sorted(rows, key=lambda r: ((-r[2] if desc else r[2]), r[0], r[1]))
         run = 0.0
@@ -153,14 +159,42 @@ def test_money_with_a_line_break_is_unusable(spark):
     assert [r[0] is None for r in table.select(decimal_comma("v")).collect()] == [False, True]
 
 
-def test_running_sum_orders_nulls_alike_at_any_bucket_size(spark):
+def test_running_sum_orders_nulls_alike_over_any_number_of_partitions(spark):
     table = spark.createDataFrame([(i, None if i % 10 == 0 else float(i * 7 % 50)) for i in range(100)], "id long, v double")
     for descending in (False, True):
         places = [
-            {r.id: r.position for r in running_sum(table, "v", ["id"], descending=descending, max_task_rows=n).collect()}
-            for n in (1000, 20)
+            {r.id: r.position for r in running_sum(table, "v", ["id"], descending=descending, partitions=n).collect()}
+            for n in (1, 6)
         ]
         assert places[0] == places[1]
+        assert {places[0][i] for i in range(0, 100, 10)} == set(range(91, 101) if descending else range(1, 11))
+
+
+def test_running_sum_splits_a_repeated_value(spark):
+    table = spark.range(1000).withColumn("v", F.lit(2))
+    got = running_sum(table, "v", ["id"], "v", partitions=5).collect()
+    assert all((r.position, r.running_total, r.grand_total) == (r.id + 1, 2 * r.id + 2, 2000) for r in got)
+    assert running_sum(table.limit(0), "v", ["id"], "v").count() == 0
+
+
+def test_fixed_width_histogram_units(spark):
+    table = _col(spark, [0.0, 1.0, 2.0, 5.0], "double")
+    want = {"count": [3, 1], "probability": [0.75, 0.25], "percent": [75, 25], "frequency": [1, 1 / 3], "density": [0.25, 1 / 12]}
+    for stat, values in want.items():
+        got = [r[stat] for r in histogram_fixed_width(table, "x", 3.0, stat=stat).orderBy("bin").collect()]
+        assert got == pytest.approx(values)
+
+
+def test_density_curve_matches_a_direct_sum(spark):
+    import numpy as np
+
+    values = np.array([1.0, 2.0, 2.0, 4.0, 9.0])
+    got = density_curve(_col(spark, values.tolist(), "double"), "x", 30).orderBy("point").collect()
+    x, h = np.linspace(1, 9, 30), values.std(ddof=1) * 5**-0.2
+    want = np.exp(-(((x[:, None] - values) / h) ** 2) / 2).sum(axis=1) / (5 * h * np.sqrt(2 * np.pi))
+    assert [r.x for r in got] == pytest.approx(x) and [r.density for r in got] == pytest.approx(want)
+    assert density_curve(_col(spark, [3.0, 3.0], "double"), "x").count() == 0
+    assert density_curve(_col(spark, [], "double"), "x").count() == 0
 
 
 def test_describe_numeric_of_no_rows(spark):

@@ -3,6 +3,7 @@
 import pytest
 
 from civicframe.plans import assets, candidates, cohorts, election, quality, snapshots, wealth
+from civicframe.sources.tables import read_candidates
 
 JOBS = [
     election.clean_candidates,
@@ -30,7 +31,7 @@ def test_no_python_evaluation(spark, sf001, job):
 
 
 def test_scope_filters_are_pushed_to_the_scan(spark, sf001):
-    plan = _plan(election.clean_candidates(spark, sf001))
+    plan = _plan(election.candidates_before_age_cap(read_candidates(spark, sf001)))
     assert "PushedFilters: [IsNotNull(DS_ELEICAO), IsNotNull(DS_CARGO)" in plan
 
 
