@@ -55,21 +55,30 @@ def _rank_cols(n: Column, p: float) -> tuple[Column, Column, Column]:
 
 
 def _direct(
-    vals: DataFrame, gk: list[str], probs: Sequence[float], names: Sequence[str], stddev: str | None = None
+    vals: DataFrame,
+    gk: list[str],
+    probs: Sequence[float],
+    names: Sequence[str],
+    stddev: str | None = None,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """Rank each group's distinct values in one task and pick the target ranks.
 
+    ``totals`` names columns of ``vals`` that are summed per group on the way.
+    Rows without a value count for them alone.
+
     With ``stddev`` the sample standard deviation is computed in the same
     pass, two-pass style: the window supplies the group mean, the final
     aggregation sums squared deviations weighted by value counts.
     """
-    counted = vals.groupBy(*gk, V).agg(F.count(F.lit(1)).alias(C))
+    counted = vals.groupBy(*gk, V).agg(F.count(V).alias(C), *[F.sum(t).alias(t) for t in totals])
     w = Window.partitionBy(*gk).orderBy(V)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = [
         *gk,
         V,
         C,
+        *totals,
         F.sum(C).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__end"),
         F.sum(C).over(whole).alias("__n"),
     ]
@@ -86,11 +95,12 @@ def _direct(
     if stddev:
         dev = F.col(V) - F.col("__mean")
         aggs.append(F.sum(F.col(C) * dev * dev).alias("__ss"))
-    picked = ranked.groupBy(*gk).agg(*aggs)
+    picked = ranked.groupBy(*gk).agg(*aggs, *[F.sum(t).alias(t) for t in totals])
     out = [F.col(k) for k in gk]
     for i, (p, name) in enumerate(zip(probs, names)):
         pos, lo, hi = _rank_cols(F.col("__n"), p)
         out.append(_interpolate(F.col(f"__lo{i}"), F.col(f"__hi{i}"), pos, lo, hi).alias(name))
+    out += totals
     if stddev:
         out.append(
             F.when(F.col("__n") > 1, F.sqrt(F.col("__ss") / (F.col("__n") - 1))).alias(stddev)
@@ -362,6 +372,30 @@ def exact_quantiles(
     return finish(direct.unionByName(bracketed))
 
 
+def exact_quantiles_and_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    totals: dict[str, Column],
+    max_task_values: int = DEFAULT_MAX_TASK_VALUES,
+) -> DataFrame:
+    """``exact_quantiles`` plus sums over each group's rows, without joining the two.
+
+    ``totals`` maps output names to whole-number expressions over a row. Groups
+    without a value are returned as well, with NULL quantiles.
+    """
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    rows = df.select(*keys, F.when(~F.isnan(v), v).alias(V), *[c.cast("bigint").alias(name) for name, c in totals.items()])
+    if widest_group(df, keys, value) <= max_task_values:
+        return _direct(rows, keys, probs, names, totals=list(totals))
+    sums = rows.groupBy(*keys).agg(*[F.sum(t).alias(t) for t in totals])
+    found = exact_quantiles(df, keys, value, probs, names, max_task_values)
+    return join_on_keys(sums, found, keys, "left").select(*keys, *names, *totals)
+
+
 def approx_quantiles(
     df: DataFrame,
     keys: Sequence[str],

@@ -20,8 +20,8 @@ from civicframe.operators.distributions import (
 from civicframe.operators.keys import join_on_keys
 from civicframe.operators.quantiles import (
     DEFAULT_MAX_TASK_VALUES,
-    approx_quantiles,
     exact_quantiles,
+    exact_quantiles_and_totals,
     numeric_values,
     value_at_rank,
 )
@@ -66,11 +66,8 @@ def group_outcomes(candidacies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     NULL is a group value. Only a true outcome counts as elected.
     """
-    counts = candidacies.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("candidacies"), F.count_if(F.col("elected")).alias("elected")
-    )
-    medians = exact_quantiles(candidacies, keys, "wealth", [0.5], ["median_wealth"])
-    return join_on_keys(counts, medians, keys, "left").select(
+    totals = {"candidacies": F.lit(1), "elected": F.coalesce("elected", F.lit(False))}
+    return exact_quantiles_and_totals(candidacies, keys, "wealth", [0.5], ["median_wealth"], totals).select(
         *keys,
         "candidacies",
         "median_wealth",
@@ -234,11 +231,11 @@ def approx_cohort_rates(spark: SparkSession, folder: str, accuracy: int = 10_000
     """Cohort rates with an approximate median wealth (bounded memory per cohort)."""
     c = materialized_candidacies(spark, folder)
     keys = list(COHORT_KEYS)
-    counts = c.groupBy(*keys).agg(
-        F.count("candidate_id").alias("candidates"), F.count_if(F.col("elected")).alias("elected_count")
+    out = c.groupBy(*keys).agg(
+        F.count("candidate_id").alias("candidates"),
+        F.count_if(F.col("elected")).alias("elected_count"),
+        F.percentile_approx(F.col("wealth").cast("double"), 0.5, accuracy).alias("median_wealth"),
     )
-    med = approx_quantiles(c, keys, "wealth", [0.5], ["median_wealth"], accuracy=accuracy).drop("n")
-    out = join_on_keys(counts, med, keys, "left")
     rate = F.when(F.col("seats").isNull() | (F.col("seats") == 0), F.lit(None).cast("double")).otherwise(
         F.col("elected_count") / F.col("seats")
     )

@@ -22,9 +22,8 @@ from civicframe.functions import (
     outcome_flag,
     trimmed_int,
 )
-from civicframe.operators.keys import join_on_keys
 from civicframe.operators.outliers import drop_group_outliers, group_dispersion
-from civicframe.operators.quantiles import exact_quantiles
+from civicframe.operators.quantiles import exact_quantiles_and_totals
 from civicframe.session import materialize
 from civicframe.sources.tables import (
     ASSETS,
@@ -286,20 +285,19 @@ def cohort_rates_df(candidacies: DataFrame, keys: Sequence[str] = COHORT_KEYS) -
     zero or unknown seats.
     """
     keys = list(keys)
-    counts = candidacies.groupBy(*keys).agg(
-        F.count("candidate_id").alias("candidates"),
-        F.count_if(F.col("elected")).alias("elected_count"),
-    )
-    medians = exact_quantiles(candidacies, keys, "wealth", [0.5], ["median_wealth"])
-    joined = join_on_keys(counts, medians, keys, "left")
+    totals = {
+        "candidates": F.col("candidate_id").isNotNull(),
+        "elected_count": F.coalesce("elected", F.lit(False)),
+    }
+    cohorts = exact_quantiles_and_totals(candidacies, keys, "wealth", [0.5], ["median_wealth"], totals)
     rate = F.when(
         F.col("seats").isNull() | (F.col("seats") == 0), F.lit(None).cast("double")
     ).otherwise(F.col("elected_count").cast("double") / F.col("seats").cast("double"))
-    return joined.select(
+    return cohorts.select(
         *keys,
-        F.col("median_wealth").cast("double").alias("median_wealth"),
-        F.col("candidates").cast("bigint").alias("candidates"),
-        F.col("elected_count").cast("bigint").alias("elected_count"),
+        "median_wealth",
+        "candidates",
+        "elected_count",
         rate.alias("elected_rate"),
     )
 

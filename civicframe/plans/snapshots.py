@@ -3,56 +3,88 @@ the latest version of every declared asset.
 
 "Latest" is decided by a total order on each row (newest stamp first, then a
 fixed tie rule), so merging the same rows again, or in another order, gives
-the same table. ``merge_latest`` is the upsert used both here and by the
-streaming jobs: the current table and a batch of new rows go in, the newest
-row per key comes out, and an older version never replaces a newer one.
+the same table. ``merge_into_table`` is the upsert used both here and by the
+streaming jobs: the stored current table and new rows go in, the newest row per
+key comes out as the table's next version, and an older row never replaces a
+newer one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.functions import br_timestamp, decimal_comma, trimmed_int
+from civicframe.session import fresh_run_id, work_dir
 from civicframe.sources.tables import read_assets, read_candidates
 
 CANDIDATE_KEY = ("candidate_id", "round")
 ASSET_KEY = ("candidate_id", "asset_order")
+VERSION = "version"
 
 
 def _nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def latest_rank(stamp: str, tiebreak: Sequence[str], numeric_stamp: bool = False) -> Column:
-    """A struct whose minimum is the newest row: negated stamp, then tie columns NULL last.
-
-    The stamp is a timestamp, or with ``numeric_stamp`` a number such as a batch id.
-    """
-    value = F.col(stamp).cast("long") if numeric_stamp else F.unix_micros(F.col(stamp))
-    parts = [(-value).alias("__stamp")]
+def latest_rank(stamp: str, tiebreak: Sequence[str]) -> Column:
+    """A struct whose minimum is the newest row: negated timestamp, then tie columns NULL last."""
+    parts = [(-F.unix_micros(F.col(stamp))).alias("__stamp")]
     for i, t in enumerate(tiebreak):
         parts += [F.col(t).isNull().alias(f"__n{i}"), F.col(t).alias(f"__t{i}")]
     return F.struct(*parts)
 
 
-def merge_latest(
-    df: DataFrame, keys: Sequence[str], stamp: str, tiebreak: Sequence[str], numeric_stamp: bool = False
-) -> DataFrame:
+def merge_latest(df: DataFrame, keys: Sequence[str], stamp: str, tiebreak: Sequence[str]) -> DataFrame:
     """Keep the newest row per key (greatest stamp, then smallest tie columns, NULL last).
 
     One aggregation per key: each row's rank struct and payload are combined
     with ``min``, partially on the map side, so no key's rows are gathered.
     """
     payload = [c for c in df.columns if c not in keys]
-    rank = latest_rank(stamp, tiebreak, numeric_stamp)
+    rank = latest_rank(stamp, tiebreak)
     best = F.min(F.struct(rank.alias("__rank"), *[F.col(c) for c in payload]))
     out = df.groupBy(*keys).agg(best.alias("__best"))
     return out.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
+def version_path(table: str, version: int) -> str:
+    return f"{table}/{VERSION}={version}"
+
+
+def newest_version(spark: SparkSession, table: str) -> int | None:
+    """Number of a current table's newest version; None before the first rows."""
+    try:
+        versions = spark.read.parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return versions.agg(F.max(VERSION)).first()[0]
+
+
+def merge_into_table(
+    rows: DataFrame, table: str, merge: Callable[[DataFrame], DataFrame], version: int | None = None
+) -> DataFrame:
+    """Merge rows into the current table stored under ``table`` and return it.
+
+    ``merge`` reduces old and new rows together to the current ones. The result
+    is written beside the version it replaces, so readers keep what they have.
+    Writing the same ``version`` again starts from the one before it.
+    """
+    spark = rows.sparkSession
+    if version is None:
+        last = newest_version(spark, table)
+        version = 0 if last is None else last + 1
+    if version:
+        rows = rows.unionByName(spark.read.parquet(version_path(table, version - 1)))
+    merge(rows).write.mode("overwrite").parquet(version_path(table, version))
+    return spark.read.parquet(version_path(table, version))
+
+
 def candidate_snapshot_rows(filings: DataFrame) -> DataFrame:
     """Filing rows with parsed stamp and round; rows where either fails are dropped."""
     rows = filings.select(
@@ -72,9 +104,13 @@ def latest_candidate_snapshot(rows: DataFrame) -> DataFrame:
     return merge_latest(rows, CANDIDATE_KEY, "generated_at", ["outcome", "status", "unit_id", "office"])
 
 
-def candidate_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Current filing state: one row per candidate and round from the latest snapshot."""
-    return latest_candidate_snapshot(candidate_snapshot_rows(read_candidates(spark, folder)))
+def candidate_latest_snapshot(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Current filing state: one row per candidate and round from the latest snapshot.
+
+    Filings are merged into the current table under ``table``; without one a new table begins.
+    """
+    table = table or work_dir(spark, "current_candidates", fresh_run_id())
+    return merge_into_table(candidate_snapshot_rows(read_candidates(spark, folder)), table, latest_candidate_snapshot)
 
 
 def asset_version_rows(assets: DataFrame) -> DataFrame:
@@ -96,8 +132,7 @@ def asset_version_rows(assets: DataFrame) -> DataFrame:
 
 def latest_asset_versions(rows: DataFrame) -> DataFrame:
     """Merge parsed asset rows into the current version per candidate and asset order."""
-    merged = merge_latest(rows, ASSET_KEY, "updated_at", ["value_text", "unit_id", "election_id", "asset_type"])
-    return finish_asset_versions(merged)
+    return merge_latest(rows, ASSET_KEY, "updated_at", ["value_text", "unit_id", "election_id", "asset_type"])
 
 
 def finish_asset_versions(merged: DataFrame) -> DataFrame:
@@ -112,9 +147,13 @@ def finish_asset_versions(merged: DataFrame) -> DataFrame:
     )
 
 
-def asset_latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest version of every declared asset, whatever the arrival order."""
-    return latest_asset_versions(asset_version_rows(read_assets(spark, folder)))
+def asset_latest_version(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Latest version of every declared asset, whatever the arrival order.
+
+    Versions are merged into the current table under ``table``; without one a new table begins.
+    """
+    table = table or work_dir(spark, "current_assets", fresh_run_id())
+    return finish_asset_versions(merge_into_table(asset_version_rows(read_assets(spark, folder)), table, latest_asset_versions))
 
 
 # Reference SQL (DuckDB).

@@ -1,46 +1,41 @@
 """Streaming upserts and running totals over arriving export rows.
 
-Each job is one Structured Streaming query:
-
-* the source reads new Parquet files of an export as they appear;
-* a stateful aggregation keeps, per key, the newest version (or the running
-  total), with its state and source progress in a checkpoint folder, so a
-  stopped job resumes where it left off without counting anything twice;
-* every micro-batch's changed keys are written to a changelog folder named by
-  the batch id. Replaying a batch rewrites the same folder, so the sink is
-  idempotent.
-
-The current table is the newest changelog row per key; ``compact`` writes it
-as a plain table. Merging is order-independent, so late older versions never
-replace newer ones.
+Each job is one Structured Streaming query that reads new Parquet files of an
+export as they appear and merges every micro-batch into a stored current table.
+The table carries all state, so memory stays bounded however many keys there
+are, and it is up to date after each batch. Source progress is kept in a
+checkpoint folder. A batch that is replayed after a stop starts from the table
+before it, so nothing counts twice.
+
+Merging is order-independent, so late older versions never replace newer ones.
+Every batch writes the whole current table; let a batch take many files.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from civicframe.functions import trimmed_int
 from civicframe.functions.parsing import decimal_comma
 from civicframe.plans.election import ORDINARY_ELECTION_TYPE
 from civicframe.plans.snapshots import (
-    ASSET_KEY,
-    CANDIDATE_KEY,
     asset_version_rows,
     candidate_snapshot_rows,
     finish_asset_versions,
+    latest_asset_versions,
     latest_candidate_snapshot,
-    merge_latest,
+    merge_into_table,
+    newest_version,
+    version_path,
 )
 from civicframe.session import work_dir
 from civicframe.sources.tables import ASSETS, CANDIDATES, COPY_KEYS, table_path
 
-BATCH = "batch_id"
-
 
 def stream_path(folder: str, name: str) -> str:
     """Path a file stream can watch for an export: its folder, or a one-file glob."""
@@ -64,46 +59,42 @@ def read_stream(
     return reader.parquet(path)
 
 
-def _changelog_writer(changes: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(
-            f"{changes}/{BATCH}={batch_id}"
-        )
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    return write
+
+def current_table(spark: SparkSession, out_dir: str, like: DataFrame) -> DataFrame:
+    """The rows merged so far; empty, with the columns of ``like``, before the first batch."""
+    version = newest_version(spark, f"{out_dir}/current")
+    if version is None:
+        return spark.createDataFrame([], like.schema)
+    return spark.read.parquet(version_path(f"{out_dir}/current", version))
 
 
-def run_update_stream(updates: DataFrame, out_dir: str, name: str) -> str:
-    """Run an update-mode stateful query until the available input is processed.
+def merge_stream(rows: DataFrame, out_dir: str, name: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge all available input into the current table, batch by batch, and return the table.
 
-    Progress and state live under ``out_dir/checkpoint``; changed keys of each
-    micro-batch go to ``out_dir/changes/batch_id=N``. Returns the changelog path.
+    Progress lives under ``out_dir/checkpoint`` and the table under
+    ``out_dir/current``. Versions that this run wrote and replaced twice are deleted.
     """
-    changes = f"{out_dir}/changes"
+    table, written = f"{out_dir}/current", []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_into_table(batch, table, merge, batch_id)
+        written.append(batch_id)
+        if batch_id - 2 in written:
+            _delete(rows.sparkSession, version_path(table, batch_id - 2))
+
     query = (
-        updates.writeStream.queryName(name)
-        .outputMode("update")
-        .foreachBatch(_changelog_writer(changes))
+        rows.writeStream.queryName(name)
+        .foreachBatch(write)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return changes
-
-
-def read_changes(spark: SparkSession, changes: str, like: DataFrame) -> DataFrame:
-    """The changelog so far; empty (with the stream's columns) before the first batch."""
-    try:
-        return spark.read.parquet(changes).drop(BATCH)
-    except AnalysisException:
-        return spark.createDataFrame([], like.schema)
-
-
-def compact(current: DataFrame, out_dir: str) -> DataFrame:
-    """Write the current table to ``out_dir/current`` (replaced each run) and read it back."""
-    current.write.mode("overwrite").parquet(f"{out_dir}/current")
-    return current.sparkSession.read.parquet(f"{out_dir}/current")
+    return current_table(rows.sparkSession, out_dir, rows)
 
 
 def _job_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -114,21 +105,14 @@ def asset_upsert_stream(spark: SparkSession, source: str, out_dir: str, schema_f
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream asset rows into the current-asset table; the newest update per asset wins."""
     rows = asset_version_rows(read_stream(spark, source, schema_from, max_files_per_trigger))
-    latest = merge_latest(rows, ASSET_KEY, "updated_at", ["value_text", "unit_id", "election_id", "asset_type"])
-    changes = run_update_stream(latest, out_dir, "asset_upsert")
-    merged = merge_latest(read_changes(spark, changes, latest), ASSET_KEY, "updated_at",
-                          ["value_text", "unit_id", "election_id", "asset_type"])
-    return compact(finish_asset_versions(merged), out_dir)
+    return finish_asset_versions(merge_stream(rows, out_dir, "asset_upsert", latest_asset_versions))
 
 
 def candidate_upsert_stream(spark: SparkSession, source: str, out_dir: str, schema_from: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream filing snapshots into the current candidate table; the newest snapshot wins."""
     rows = candidate_snapshot_rows(read_stream(spark, source, schema_from, max_files_per_trigger))
-    latest = latest_candidate_snapshot(rows)
-    changes = run_update_stream(latest, out_dir, "candidate_upsert")
-    merged = latest_candidate_snapshot(read_changes(spark, changes, latest))
-    return compact(merged, out_dir)
+    return merge_stream(rows, out_dir, "candidate_upsert", latest_candidate_snapshot)
 
 
 def qualifying_asset_values(assets: DataFrame) -> DataFrame:
@@ -154,19 +138,12 @@ def asset_wealth_stream(spark: SparkSession, source: str, out_dir: str, schema_f
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running declared wealth per candidate and municipality over streamed asset rows.
 
-    Exact repeats are dropped across batches by the export's copy key (state
-    keeps every key seen), so a repeated row never counts twice.
+    The stored table holds each qualifying asset row once by the export's copy
+    key, so a repeated row never counts twice, whichever batch brings it.
     """
-    stream = read_stream(spark, source, schema_from, max_files_per_trigger)
-    rows = qualifying_asset_values(stream).dropDuplicates(list(COPY_KEYS[ASSETS]))
-    totals = wealth_totals(rows)
-    changes = run_update_stream(totals, out_dir, "asset_wealth")
-    try:
-        log = spark.read.parquet(changes)
-    except AnalysisException:
-        return compact(spark.createDataFrame([], totals.schema), out_dir)
-    current = merge_latest(log, ["candidate_id", "unit_id"], BATCH, [], numeric_stamp=True).drop(BATCH)
-    return compact(current, out_dir)
+    rows = qualifying_asset_values(read_stream(spark, source, schema_from, max_files_per_trigger))
+    keys = list(COPY_KEYS[ASSETS])
+    return wealth_totals(merge_stream(rows, out_dir, "asset_wealth", lambda seen: seen.dropDuplicates(keys)))
 
 
 def asset_stream_wealth(spark: SparkSession, folder: str) -> DataFrame:

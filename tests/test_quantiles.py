@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from civicframe.operators.quantiles import approx_quantiles, exact_quantiles
+from civicframe.operators.quantiles import approx_quantiles, exact_quantiles, exact_quantiles_and_totals
 
 PROBS = [0.25, 0.5, 0.75]
 
@@ -114,3 +115,17 @@ def test_value_at_rank_matches_sorted_values(spark, max_task_values):
     for (g, r), x in got.items():
         assert x == sorted(groups[g])[r], (g, r)
     assert len(got) == targets.count()
+
+
+@pytest.mark.parametrize("max_task_values", [2_000_000, 60])
+def test_totals_cover_rows_without_a_value(spark, max_task_values):
+    rows = [*_rows(), ("empty", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    totals = {"rows": F.lit(1), "large": F.coalesce(F.col("v") > 100, F.lit(False))}
+    found = exact_quantiles_and_totals(df, ["g"], "v", [0.5], ["median"], totals, max_task_values).collect()
+    got = {r.g: (r["median"], r.rows, r.large) for r in found}
+    for g in {g for g, _ in rows}:
+        own = [v for h, v in rows if h == g]
+        values = [v for v in own if v is not None]
+        assert got[g][1:] == (len(own), sum(v > 100 for v in values))
+        assert got[g][0] == (pytest.approx(brute(values, 0.5)) if values else None)

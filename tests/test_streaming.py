@@ -4,6 +4,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from civicframe.plans import snapshots as s
 from civicframe.streaming import upserts as u
@@ -67,3 +68,38 @@ def test_stream_survives_restart(spark, odd, job, table, sql):
 
 def test_registered_streams_read_given_table(spark, sf001):
     assert_same(u.asset_stream_wealth(spark, sf001), sf001, u.ASSET_STREAM_WEALTH_SQL)
+
+
+def test_current_table_is_up_to_date_between_batches(spark, tmp_path):
+    # Made-up stamps: each file updates key 1 and adds a key of its own.
+    for i in range(4):
+        rows = spark.createDataFrame([(1, i), (10 + i, i)], "k int, t int").select("k", F.timestamp_seconds("t").alias("at"))
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    source, out, merges = str(tmp_path / "in"), str(tmp_path / "out"), []
+
+    def merge(rows):
+        merges.append(1)
+        if len(merges) == 3:
+            raise RuntimeError("stopped for the test")
+        return s.merge_latest(rows, ["k"], "at", [])
+
+    def run():
+        return u.merge_stream(u.read_stream(spark, source, max_files_per_trigger=1), out, "between", merge)
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        run()
+    assert u.current_table(spark, out, spark.read.parquet(source)).count() == 3
+    final = run()
+    assert {r.k: r.at.second for r in final.collect()} == {1: 3, 10: 0, 11: 1, 12: 2, 13: 3}
+
+
+def test_batch_merges_continue_a_current_table(spark, odd, sf001, tmp_path):
+    table = str(tmp_path / "current")
+    first = s.candidate_latest_snapshot(spark, odd, table)
+    before = first.count()
+    again = s.candidate_latest_snapshot(spark, odd, table)
+    assert_same(again, odd, s.CANDIDATE_LATEST_SNAPSHOT_SQL)
+    both = s.candidate_latest_snapshot(spark, sf001, table)
+    keys = [c for c in s.CANDIDATE_KEY]
+    want = first.select(*keys).union(s.candidate_latest_snapshot(spark, sf001).select(*keys)).distinct()
+    assert both.count() == want.count() and first.count() == before
