@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +36,39 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def byte_bpe(folder: str):
+#: White space as the split pattern sees it, in runs so long that the pattern matcher may run out of memory.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
+
+class ByteBPE:
     """The encoder of ``byte_bpe_50k`` in ``folder``, read from its rank file: same ids as the JSON file, sooner."""
-    import tiktoken
 
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        "byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)}
-    )
+    def __init__(self, folder: str) -> None:
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+            self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._split = self._encoding(SPLIT_PATTERN)
+
+    def _encoding(self, pattern: str):
+        import tiktoken
+
+        special = {"<|endoftext|>": len(self._ranks)}
+        return tiktoken.Encoding("byte_bpe_50k", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens=special)
+
+    @cached_property
+    def _unsplit(self):
+        return self._encoding("(?s:.+)")
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < 100_000:
+            return self._split.encode(text, allowed_special="all")
+        ids, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The pattern leaves the last white space before a word to that word.
+            end = run.end() - (run.end() < len(text))
+            ids += self._split.encode(text[done : run.start()], allowed_special="all")
+            ids += self._unsplit.encode(text[run.start() : end])
+            done = end
+        return ids + self._split.encode(text[done:], allowed_special="all")
 
 
 def cut(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[tuple[int, int]]:
@@ -60,11 +86,11 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None, longest
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(folder)
+        encoder = ByteBPE(folder)
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or ""), END_OF_TEXT], "<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), longest)):
                     out.append((doc_id, piece, start, length, zlib.crc32(ids[start : start + length])))
             columns = zip(*out, strict=True) if out else [[]] * 5

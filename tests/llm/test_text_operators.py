@@ -130,6 +130,7 @@ def deal_loads(sizes, shards):
 
 def test_packed_pieces_hold_the_tokenizers_ids(spark):
     texts = [" ".join(words(i, 10 + 37 * i)) for i in range(60)] + [None, "", "<|endoftext|> it's\n\n  日本 🤖", "x" * 5000]
+    texts += [" " * 1_100_000, "word" + "\n" * 1_100_000 + " x"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
     pieces, sequences = defaultdict(list), defaultdict(list)
