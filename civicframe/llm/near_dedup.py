@@ -51,7 +51,7 @@ class Shingler:
         ends = np.searchsorted(text, np.arange(len(offsets) - 1), side="right")
         starts = np.append(0, ends[:-1])
         joined = words.copy()
-        for k in range(1, self.words):
+        for k in range(1, min(self.words, len(words))):
             joined[: len(words) - k] = joined[: len(words) - k] * _STEP + words[k:]
         joined = mixed(joined)
         out = []

@@ -86,6 +86,12 @@ def test_near_duplicates_across_blocks(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(frame(spark, texts)).collect()} == {0}
 
 
+@pytest.mark.parametrize("text", ["two words", "one", ""])
+def test_near_duplicates_of_one_short_text(spark, text):
+    (row,) = near_dedup.near_duplicates(frame(spark, [text])).collect()
+    assert (row.doc_id, row.n_shingles, row.component_id, row.kept) == (0, min(1, len(text)), 0, True)
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     docs = frame(spark, ["a b c d e", "a b c d e", "a b c d e"], [3, None, 3])
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()) == [
