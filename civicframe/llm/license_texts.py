@@ -1,4 +1,11 @@
-"""Texts of common licences and the one-line notices by which documents refer to them."""
+"""Texts of common licences and the one-line notices by which documents refer to them.
+
+Longer licences are files in ``license_files``, named by their id.
+"""
+
+import re
+from collections.abc import Iterator
+from importlib.resources import files
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -27,15 +34,47 @@ _APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+_ISC = f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{_ISC_WARRANTY}"
+
+#: Id, text, and the titles that copies of the text begin with, if any.
+_TITLED = (
+    ("MIT", _MIT, ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT", "Expat License")),
+    ("ISC", _ISC, ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "ISC")),
+    ("0BSD", f"{_ISC_GRANT}.\n{_ISC_WARRANTY}", ("BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "BSD 0-Clause License", "0BSD")),
+    (
+        "BSD-2-Clause",
+        _BSD_GRANT + _BSD_WARRANTY,
+        ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License", "BSD-2-Clause"),
+    ),
+    (
+        "BSD-3-Clause",
+        _BSD_GRANT + _BSD_NAMES + _BSD_WARRANTY,
+        ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License", "BSD License", "BSD-3-Clause"),
+    ),
+    ("Zlib", (files(__package__) / "license_files" / "Zlib.txt").read_text("utf-8"), ("zlib License", "The zlib License", "zlib/libpng License")),
+)
+
+
+def _titled() -> Iterator[tuple[str, str]]:
+    """Every text with and without a title, its conditions numbered or listed by signs."""
+    for license_id, text, titles in _TITLED:
+        for form in dict.fromkeys((text, re.sub(r"(?m)^\d\. ", "* ", text))):
+            yield license_id, form
+            yield from ((license_id, f"{title}\n\n{form}") for title in titles)
+
+
+def _filed() -> Iterator[tuple[str, str]]:
+    """Every text file, also without the advice on use that follows the terms, and without the line that ends them."""
+    for file in sorted((files(__package__) / "license_files").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        yield from ((file.name.removesuffix(".txt"), form) for form in dict.fromkeys((text, terms + end, terms)))
+
+
 #: Pairs of licence id (as in the SPDX list) and text. An id can have several texts.
 LICENSES = (
-    ("MIT", _MIT),
-    ("MIT", "MIT License\n" + _MIT),
-    ("MIT", "The MIT License (MIT)\n" + _MIT),
-    ("ISC", f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{_ISC_WARRANTY}"),
-    ("0BSD", f"{_ISC_GRANT}.\n{_ISC_WARRANTY}"),
-    ("BSD-2-Clause", _BSD_GRANT + _BSD_WARRANTY),
-    ("BSD-3-Clause", _BSD_GRANT + _BSD_NAMES + _BSD_WARRANTY),
+    *_titled(),
+    *_filed(),
     ("Apache-2.0", _APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),

@@ -189,6 +189,17 @@ def test_licences_match_in_other_spelling(spark):
     }
 
 
+def test_whole_licences_match_with_their_titles(spark):
+    known = licenses.LICENSES
+    bsd, isc = (next(t for i, t in known if i == name) for name in ("BSD-3-Clause", "ISC"))
+    texts = [f"BSD 3-Clause License\n\nCopyright (c) 2031, A. Nobody\n\n{bsd}", f"ISC License\n\n{isc}"]
+    long = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "Unlicense"]
+    texts += [max((t for i, t in known if i == name), key=len) for name in long]
+    assert min(map(len, texts)) > 700
+    found = {r.doc_id: r.license_id for r in licenses.license_scan(frame(spark, texts), licenses.known_licenses(spark)).collect()}
+    assert found == dict(enumerate(["BSD-3-Clause", "ISC", *long]))
+
+
 def test_chat_texts_are_maximal_conversations(spark):
     # Invented chat turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>"), (None, None)]
