@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from civicframe.llm.license_texts import LICENSES
 
+#: Words after "copyright" in licence wording. A line that begins so is no copyright line, but a wrapped sentence.
+#: Nor is one with the blanks of a notice that a licence tells its users to fill in.
+_WORDING = (
+    "and|are|as|by|disclaimers?|doctrines?|for|holders?|if|in|interests?|is|laws?|licen[cs]es?|notices?|of|on|or|owners?|ownership"
+    "|permissions?|protection|resulting|statements?|that|the (software|library|program|work)|to|treaty"
+)
 #: Applied in this order to lower-case text. Spelling rules hit other words too, but on both sides alike.
 CANONICAL_RULES = (
-    (r"(?m)^\W*(copyright|\(c\)|©).*$", " "),  # copyright lines
-    (r"all rights reserved\.?", " "),
+    (rf"(?m)^\W*(copyright\b[ \t:]*(?!({_WORDING})\b|\(c\)\s*(_|year\b))[\p{{L}}\p{{N}}(\[<{{_©]|\(c\)\W*\d{{4}}|©).*$", " "),  # copyright lines
+    (r"all\s+rights\s+reserved\.?", " "),
     (r"https?://(www\.)?", " "),
     (r"[^\p{L}\p{N}]+", " "),  # punctuation and white space
     (r"\b(sub|non) (?=licen|commercial)", "$1"),

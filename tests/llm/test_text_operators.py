@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -189,6 +190,18 @@ def test_licences_match_in_other_spelling(spark):
     }
 
 
+@pytest.mark.parametrize("width", [30, 57, 72, 79, 100])
+def test_licences_match_however_they_are_wrapped(spark, width):
+    def wrapped(text):
+        parts = re.split(r"\n\s*\n", text)
+        return "\n\n".join(p if re.search(r"(?im)^\W*copyright (\(c\)|\[)", p) else textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in parts)
+
+    known = dict(enumerate(licenses.LICENSES))
+    texts = [f"Copyright 2031 A. Nobody\nCopyright The Nobody Authors\n\n{wrapped(t)}" for _, t in known.values()]
+    found = {r.doc_id: r.license_id for r in licenses.license_scan(frame(spark, texts), licenses.known_licenses(spark)).collect()}
+    assert found == {i: name for i, (name, _) in known.items()}
+
+
 def test_whole_licences_match_with_their_titles(spark):
     known = licenses.LICENSES
     bsd, isc = (next(t for i, t in known if i == name) for name in ("BSD-3-Clause", "ISC"))
