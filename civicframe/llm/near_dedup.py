@@ -71,11 +71,11 @@ def _signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     return np.stack([np.minimum.reduceat((every * f) >> np.uint64(32), starts) for f in factors], axis=1).astype(np.uint32)
 
 
-def signature_table(documents: DataFrame, coordinates: int = COORDINATES) -> DataFrame:
+def signature_table(documents: DataFrame, coordinates: int = COORDINATES, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, set_id, signature``; both of the latter are NULL for texts without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = Shingler(words)
         for batch in batches:
             counts, ids, signatures = [], [], []
             for data, offsets in text_blocks(batch["text"]):
@@ -138,15 +138,17 @@ def linked_pairs(nodes: np.ndarray, signatures: np.ndarray, sets: list[np.ndarra
     return links
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
+    Texts are compared by their shingles of ``words`` words; longer shingles
+    tell apart texts that differ in single words.
     ``component_id`` is the smallest ``doc_id`` that can be reached over
     links, and ``kept`` marks the row that has it. Rows that repeat a
     ``doc_id`` count as one document. Texts without words are linked with
     nothing. A row without ``doc_id`` is always kept, since none can be named for it.
     """
-    table = materialize(signature_table(documents), "signatures")
+    table = materialize(signature_table(documents, words=words), "signatures")
     # Equal sets are one node, so thousands of copies cost one comparison.
     sets = table.where("set_id is not null and doc_id is not null").groupBy("set_id")
     sets = materialize(sets.agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "sets")
@@ -161,7 +163,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node")
 
     def compare(block: pa.Table) -> pa.Table:
-        shingler = Shingler()
+        shingler = Shingler(words)
         text = block["text"].combine_chunks()
         found = [s for data, offsets in text_blocks(text) for s in shingler(data, offsets)]
         rows = [i for i, s in enumerate(found) if len(s)]
