@@ -137,9 +137,10 @@ def build_index(embeddings: DataFrame, k: int, shard_vectors: int = SHARD_VECTOR
     """``dims, shard, ids, vectors, layers`` per shard, stored in the shared folder.
 
     Equal vectors are one node with the ``k + 1`` smallest of their ids; no
-    other can be among the ``k`` nearest of anything. Arrays are stored as bytes.
+    other can be among the ``k`` nearest of anything. Rows without ``vec_id`` are
+    left out. Arrays are stored as bytes.
     """
-    rows = embeddings.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     same = Window.partitionBy("vector").orderBy("vec_id")
     rows = rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
     nodes = materialize(rows.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "vectors")
@@ -169,10 +170,11 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, shard_vector
 
     ``embeddings`` and ``queries`` have ``vec_id`` and ``embedding``. Nearness
     is the inner product in double precision, equal scores go by ``vec_id``.
-    Unusable vectors take no part, and vectors of different dimensions never meet.
+    Unusable vectors and rows without ``vec_id`` take no part, and vectors of
+    different dimensions never meet.
     """
     index = build_index(embeddings, k, shard_vectors)
-    asked = queries.where(usable(F.col("embedding"))).select(
+    asked = queries.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("query"), F.size("embedding").alias("dims")
     )
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))

@@ -93,6 +93,13 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert nearest.nearest(few.where("false"), few.where("false"), 20).count() == 0
 
 
+def test_nearest_vectors_leave_out_rows_without_ids(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.5, 1.0]), *[(None, [1.0, 0.0])] * 5, (None, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, table, 2).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
+
+
 TEXTS = ["", " ", "a", "  two  spaces ", "line\nbreak.\n\nNext: 3.14, ok?!", "e.g. it's 100 % «fin»", "日本 🤖 é", "word " * 3000, "x" * 3000, "\0\t", "<s> <0x0A>"]
 
 
