@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.llm import chat, exact_dedup, licenses, near_dedup, nearest, packing, pieces, quality, sharding, toxicity
+from civicframe.llm import chat, exact_dedup, licenses, near_dedup, nearest, packing, phrases, pieces, quality, sharding, toxicity
 from civicframe.llm.labelled import held_out
 
 
@@ -81,3 +81,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Chat texts of the conversations that are no snapshot of a longer one."""
     return chat.chat_texts(table(spark, folder, "conversations"))
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together best, in every language."""
+    return phrases.collocations(table(spark, folder, "documents"), 2000)
