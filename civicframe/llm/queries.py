@@ -1,7 +1,7 @@
 """The operators of this subpackage applied to the tables of a folder.
 
 Every function takes ``(spark, folder)``, where ``folder`` holds
-``documents``, ``labels``, ``embeddings`` and ``conversations`` as Parquet, and
+``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations`` as Parquet, and
 reads the whole table it is about.
 """
 
@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.llm import chat, exact_dedup, licenses, near_dedup, nearest, packing, phrases, pieces, quality, sharding, toxicity
+from civicframe.llm import (
+    chat,
+    exact_dedup,
+    licenses,
+    near_dedup,
+    nearest,
+    packing,
+    pages,
+    phrases,
+    pieces,
+    quality,
+    sharding,
+    toxicity,
+)
 from civicframe.llm.labelled import held_out
 
 
@@ -86,3 +99,8 @@ def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
 def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of two or three words that hold together best, in every language."""
     return phrases.collocations(table(spark, folder, "documents"), 2000)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return pages.main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
