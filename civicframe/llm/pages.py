@@ -332,6 +332,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     judged by their own elements alone. Repeated rows stay; other columns are ignored.
     """
     parsed = materialize(_parsed(pages), "parsed-pages")
-    known = parsed.join(frame_slots(parsed), ["host", "shape"], "left")
+    # Stored, so that Spark knows its size and sends it to the texts where it is small.
+    frames = materialize(frame_slots(parsed), "page-frames")
+    open_blocks = F.exists("blocks", lambda b: ~b["certain"])
+    judged = parsed.where(open_blocks).join(frames, ["host", "shape"], "left")
     content = F.filter("blocks", lambda b: b["certain"] | F.col("frame").isNull() | ~F.array_contains("frame", b["slot"]))
-    return known.select("page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n").alias("text"))
+    kept = judged.withColumn("blocks", content).select("page_id", "url", "blocks")
+    every = parsed.where(~open_blocks).select("page_id", "url", "blocks").unionByName(kept)
+    return every.select("page_id", "url", F.array_join("blocks.text", "\n").alias("text"))
