@@ -113,12 +113,33 @@ def _walk(vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, start: np
     return np.take_along_axis(best, np.argsort(-score, axis=1, kind="stable"), 1)
 
 
-def search_graph(vectors: np.ndarray, layers: Sequence[np.ndarray], queries: np.ndarray, width: int = SEARCH_WIDTH) -> np.ndarray:
-    """Nodes near each query, best first, by inner product."""
-    start = np.zeros((len(queries), 1), np.int32)
-    for layer in reversed(layers[1:]):
-        start = _walk(vectors, layer, queries, start, min(16, len(layer)))
-    return _walk(vectors, layers[0], queries, start, min(width, len(vectors)))
+def starting_points(layer: np.ndarray) -> np.ndarray:
+    """Nodes from which links lead to every node. Choosing diverse links can leave nodes that no other links to."""
+    reached, starts = np.zeros(len(layer) + 1, bool), []
+    reached[-1] = True  # stands for -1
+    while not reached.all():
+        new = np.array([np.argmin(reached)])
+        starts.append(new[0])
+        while len(new):
+            reached[new] = True
+            near = np.unique(layer[new])
+            new = near[~reached[near]]
+    return np.array(starts, np.int32)
+
+
+def search_graph(
+    vectors: np.ndarray, layers: Sequence[np.ndarray], starts: np.ndarray, queries: np.ndarray, width: int = SEARCH_WIDTH
+) -> np.ndarray:
+    """Nodes near each query, best first, by inner product; all nodes if there are no more than ``width``."""
+    if len(vectors) <= width:
+        start = np.tile(np.arange(len(vectors), dtype=np.int32), (len(queries), 1))
+    else:
+        start = np.zeros((len(queries), 1), np.int32)
+        for layer in reversed(layers[1:]):
+            start = _walk(vectors, layer, queries, start, min(16, len(layer)))
+        others = np.tile(starts, (len(queries), 1))
+        start = np.hstack([start, np.where((others[:, :, None] == start[:, None]).any(axis=2), -1, others)])
+    return _walk(vectors, layers[0], queries, start, min(max(width, start.shape[1]), len(vectors)))
 
 
 def _same_length(vectors: np.ndarray) -> np.ndarray:
@@ -134,7 +155,7 @@ def usable(vector: Column) -> Column:
 
 
 def build_index(embeddings: DataFrame, k: int, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """``dims, shard, ids, vectors, layers`` per shard, stored in the shared folder.
+    """``dims, shard, ids, vectors, layers, starts`` per shard, stored in the shared folder.
 
     Equal vectors are one node with the ``k + 1`` smallest of their ids; no
     other can be among the ``k`` nearest of anything. Rows without ``vec_id`` are
@@ -150,18 +171,19 @@ def build_index(embeddings: DataFrame, k: int, shard_vectors: int = SHARD_VECTOR
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.take(pa.array(np.argsort([ids[0].as_py() * 0x9E3779B97F4A7C15 % (1 << 64) for ids in shard["ids"]], kind="stable")))
         vectors = shard["vector"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
-        layers = [layer.tobytes() for layer in build_graph(_same_length(vectors))]
+        layers = build_graph(_same_length(vectors))
         return pa.table(
             {
                 "dims": shard["dims"][:1],
                 "shard": shard["shard"][:1],
                 "ids": pa.array([shard["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
                 "vectors": pa.array([vectors.tobytes()]),
-                "layers": pa.array([layers], pa.list_(pa.binary())),
+                "layers": pa.array([[layer.tobytes() for layer in layers]], pa.list_(pa.binary())),
+                "starts": pa.array([starting_points(layers[0]).tobytes()]),
             }
         )
 
-    schema = "dims int, shard int, ids array<array<long>>, vectors binary, layers array<binary>"
+    schema = "dims int, shard int, ids array<array<long>>, vectors binary, layers array<binary>, starts binary"
     return materialize(nodes.groupBy("dims", "shard").applyInArrow(build, schema), "vector-index")
 
 
@@ -193,11 +215,12 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, shard_vector
             while sizes[-1] // LINKS > 1:
                 sizes.append(sizes[-1] // LINKS)
             layers = [x.reshape(n, -1) for x, n in zip(layers, sizes, strict=True)]
+            starts = np.frombuffer(shard["starts"][0].as_buffer(), np.int32)
             even = _same_length(vectors)
             asked = block["query"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
             flat = np.hstack([asked, np.zeros((len(asked), 1))]).astype(np.float32)
             for lo in range(0, len(asked), 512):
-                near = search_graph(even, layers, flat[lo : lo + 512])[:, : 2 * k + 1]
+                near = search_graph(even, layers, starts, flat[lo : lo + 512], max(SEARCH_WIDTH, 2 * k + 1))[:, : 2 * k + 1]
                 for query, query_id, nodes in zip(asked[lo:], block["query_id"][lo:].to_pylist(), near, strict=False):
                     nodes = nodes[nodes >= 0]
                     scores = (vectors[nodes] * query).sum(axis=1)
