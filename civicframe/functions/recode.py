@@ -80,13 +80,14 @@ def outcome_flag(
     )
 
 
-def age_in_year(c: ColumnOrName, year: int = 2024, offset: int = 1) -> Column:
+def age_in_year(c: ColumnOrName, year: int = 2024, offset: int = 1, strict: bool = False) -> Column:
     """Age in ``year`` from ``d/M/yyyy`` birth-date text: year − birth year + offset.
 
     The age is the highest age reachable in the election year plus one;
-    ``offset`` keeps that convention explicit. Unparseable dates give NULL.
+    ``offset`` keeps that convention explicit. Unparseable dates give NULL, or
+    an error if ``strict``.
     """
-    return (F.lit(year + offset) - F.year(br_date(c))).cast("int")
+    return (F.lit(year + offset) - F.year(br_date(c, strict))).cast("int")
 
 
 def age_band(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from civicframe.operators.keys import drop_const_key, group_keys, join_on_keys
 from civicframe.operators.quantiles import exact_quantiles
+from civicframe.session import materialize
 
 STATS = ("count", "probability", "percent", "frequency", "density")
 
@@ -51,6 +52,8 @@ def _bar_height(stat: str, count: Column, width: Column) -> Column:
 
 def _equal_bins(vals: DataFrame, gk: list[str], stats: DataFrame, stat: str) -> DataFrame:
     """Histogram of ``vals`` given per-group ``__lo``, ``__hi`` and ``__nb`` (bin count)."""
+    # Stored, so that Spark knows how small the ranges are and sends them to the values.
+    stats = materialize(stats, "bin_ranges")
     lo, hi, nb = F.col("__lo"), F.col("__hi"), F.col("__nb")
     binned = join_on_keys(vals, stats.select(*gk, "__lo", "__hi", "__nb"), gk)
     b = F.least(nb - 1, F.floor((F.col("__v") - lo) * nb / (hi - lo))).cast("int")
@@ -97,6 +100,7 @@ def histogram_fixed_width(
     )
     nb = F.greatest(F.lit(1), F.ceil((F.col("__max") - F.col("__lo")) / F.lit(float(width)))).cast("int")
     st = st.withColumn("__nb", nb).withColumn("__hi", F.col("__lo") + F.col("__nb") * F.lit(float(width)))
+    st = materialize(st, "bin_ranges")
     w = float(width)
     lo, nbc = F.col("__lo"), F.col("__nb")
     binned = join_on_keys(vals, st.select(*gk, "__lo", "__nb"), gk)
@@ -141,9 +145,9 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from minimum to maximum.
 
     Bandwidth is Scott's rule, ``stddev_samp * m^(-1/5)``; the curve has unit
-    area. Equal values are counted once. One aggregation then sums the kernel
-    terms of all grid points side by side, so every task sends a single row.
-    Fewer than two values or no spread gives no rows.
+    area. Equal values are counted once. Every task sums the kernel terms per
+    grid point, so it sends one row per point. Fewer than two values or no
+    spread gives no rows.
     """
     vals = _vals(df, [], value)
     stats = vals.agg(
@@ -152,21 +156,16 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
         F.min("__v").alias("__min"),
         F.max("__v").alias("__max"),
     ).where((F.col("__m") >= 2) & (F.col("__sd") > 0))
-    stats = stats.withColumn("__h", F.col("__sd") * F.pow(F.col("__m").cast("double"), F.lit(-0.2)))
-    counted = vals.groupBy("__v").agg(F.count(F.lit(1)).alias("__c"))
-    joined = counted.crossJoin(F.broadcast(stats))
     step = (F.col("__max") - F.col("__min")) / F.lit(points - 1)
-    sums = [
-        F.sum(F.col("__c") * F.exp(-F.pow((F.col("__min") + F.lit(k) * step - F.col("__v")) / F.col("__h"), 2) / 2))
-        for k in range(points)
-    ]
-    whole = joined.agg(*[F.first(c).alias(c) for c in ("__m", "__h", "__min", "__max")], F.array(*sums).alias("__sums"))
-    norm = F.col("__m") * F.col("__h") * F.lit(math.sqrt(2 * math.pi))
-    return whole.where(F.col("__m").isNotNull()).select("*", F.posexplode("__sums").alias("point", "__s")).select(
-        "point",
-        (F.col("__min") + F.col("point") * step).alias("x"),
-        (F.col("__s") / norm).alias("density"),
+    grid = stats.select(
+        (F.col("__sd") * F.pow(F.col("__m").cast("double"), F.lit(-0.2))).alias("__h"),
+        (F.col("__m") * F.col("__h") * F.lit(math.sqrt(2 * math.pi))).alias("__norm"),
+        F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda k: F.col("__min") + k * step).alias("__grid"),
     )
+    counted = vals.groupBy("__v").agg(F.count(F.lit(1)).alias("__c"))
+    terms = counted.crossJoin(F.broadcast(grid)).select("__v", "__c", "__h", "__norm", F.posexplode("__grid").alias("point", "x"))
+    kernel = F.col("__c") * F.exp(-F.pow((F.col("x") - F.col("__v")) / F.col("__h"), 2) / 2)
+    return terms.groupBy("point", "x").agg((F.sum(kernel) / F.first("__norm")).alias("density"))
 
 
 def category_means(df: DataFrame, category: str, value: str, count: str | None = None) -> DataFrame:

@@ -30,9 +30,11 @@ def join_on_keys(
     together must treat NULL keys as equal. The condition stays an equi-join,
     so Spark still hash-partitions (or broadcasts) it.
     """
+    keys = [k for k in keys if k != CONST_KEY]
     if not keys:
         # Without keys the right side is a whole-table aggregate of one row.
-        return left.crossJoin(F.broadcast(right))
+        return left.join(F.broadcast(right.drop(CONST_KEY)), F.lit(True), how)
+    right = right.drop(CONST_KEY)
     renamed = right.select(
         *[F.col(k).alias(f"__r_{k}") for k in keys],
         *[F.col(c) for c in right.columns if c not in keys],

@@ -5,8 +5,8 @@ With ``iqr = q3 - q1`` the fences are ``q1 - k * iqr`` and ``q3 + k * iqr``
 negative values always count as low outliers); ``lower_floor=None`` turns the
 floor off. Statistics are one row per group and are attached to the rows by a
 join on the group keys, which Spark broadcasts when the statistics are small.
-Rows whose group key is NULL do not match any statistics row and drop out of
-row-level treatments.
+Rows whose group key is NULL have no statistics and drop out of row-level
+treatments.
 """
 
 from __future__ import annotations
@@ -75,13 +75,17 @@ def global_dispersion(df: DataFrame, value: str, **kwargs) -> DataFrame:
     return group_dispersion(df, [], value, **kwargs)
 
 
-def attach_group_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put each group's statistics on its rows (inner join; NULL keys drop)."""
+def attach_group_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], every_row: bool = False) -> DataFrame:
+    """Put each group's statistics on its rows; rows with a NULL key drop.
+
+    Rows of groups without statistics, whose values are all NULL, stay only if ``every_row``.
+    """
+    how = "left" if every_row else "inner"
     if not keys or list(keys) == [CONST_KEY]:
-        return df.crossJoin(F.broadcast(stats.drop(CONST_KEY)))
+        return df.join(F.broadcast(stats.drop(CONST_KEY)), F.lit(True), how)
     # Stored first, so that Spark knows how small the statistics are and broadcasts them instead of
     # shuffling all rows by a few large groups.
-    return df.join(materialize(stats, "group_stats"), list(keys), "inner")
+    return df.dropna(subset=list(keys)).join(materialize(stats, "group_stats"), list(keys), how)
 
 
 def _value(value: str) -> Column:
@@ -142,7 +146,7 @@ def cap_group_outliers(
         v = F.when(v <= F.col("lower_bound"), F.col("lower_bound")).otherwise(v)
     if replace_upper:
         v = F.when(v >= F.col("upper_bound"), F.col("upper_bound")).otherwise(v)
-    joined = attach_group_stats(df, stats.select(*keys, "lower_bound", "upper_bound"), keys)
+    joined = attach_group_stats(df, stats.select(*keys, "lower_bound", "upper_bound"), keys, every_row=True)
     return joined.select(*[v.alias(c) if c == value else F.col(c) for c in df.columns])
 
 
@@ -165,7 +169,7 @@ def median_group_outliers(
         hit = hit | (v >= F.col("upper_bound"))
     treated = F.when(hit, F.col("median")).otherwise(v)
     joined = attach_group_stats(
-        df, stats.select(*keys, "median", "lower_bound", "upper_bound"), keys
+        df, stats.select(*keys, "median", "lower_bound", "upper_bound"), keys, every_row=True
     )
     return joined.select(*[treated.alias(c) if c == value else F.col(c) for c in df.columns])
 

@@ -6,13 +6,15 @@ fence step (ordinary election, parsed value above zero, repeats collapsed).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.functions import trimmed_int
 from civicframe.operators.aggregates import describe_numeric
 from civicframe.operators.keys import join_on_keys
-from civicframe.operators.ordering import top_k_rows
+from civicframe.operators.ordering import running_sum, top_k_rows
 from civicframe.operators.outliers import (
     box_outlier_rows,
     box_stats,
@@ -22,7 +24,7 @@ from civicframe.operators.outliers import (
     group_outlier_counts,
     median_group_outliers,
 )
-from civicframe.operators.quantiles import approx_quantiles, widest_group
+from civicframe.operators.quantiles import approx_quantiles
 from civicframe.plans.election import ASSET_COLUMNS, PRICED_ASSETS_SQL, priced_assets_df
 from civicframe.session import materialize
 from civicframe.sources.tables import read_assets
@@ -112,47 +114,68 @@ def asset_value_median_replace(spark: SparkSession, folder: str) -> DataFrame:
     return _treated(median_group_outliers(rows, TYPE, "asset_value"))
 
 
-def iterative_outlier_removal_df(priced: DataFrame) -> DataFrame:
-    """Repeat per-type fence removal until a pass removes nothing.
+def _quartile(p: float) -> Column:
+    """The value at position ``p * (rows - 1)`` of the present rows, interpolated as Spark's ``percentile`` does."""
+    position = p * (F.col("rows") - 1)
+    low, high = F.floor(position), F.ceil(position)
+    # Ranks go on through all types; the first of the present rows has the rank ``before + 1``.
+    at_low, at_high = (F.min(F.when(F.col("rank") > F.col("before") + k, F.col("value"))) for k in (low, high))
+    between = F.first(high - position) * at_low + F.first(position - low) * at_high
+    return F.when(F.first(low == high), at_low).otherwise(between)
 
-    A type whose pass removes nothing keeps the same rows and so the same
-    fences; it can never change again. Such types are set aside, and later
-    passes process only the types still changing. The whole-table pass count
-    is the number of passes until every type is stable, the last one
-    included.
 
-    Each pass writes its survivors to the shared work folder, so lineage stays
-    short and a lost executor recomputes at most one pass.
+def stable_fences(priced: DataFrame) -> tuple[DataFrame, int]:
+    """``asset_type, lowest, highest``: the values that repeated fence removal leaves, and the passes it takes.
+
+    Removal only cuts off both ends of a type's values. So the passes run over
+    the distinct values with their running row counts, stored once, and each
+    one is two aggregations per type. Types without a change are done. NULL
+    types have no fences.
     """
-    active = materialize(priced, "priced_assets")
-    # Passes only remove rows, so the first measurement bounds every pass.
-    bound = widest_group(active, TYPE, "asset_value")
-    settled: list[DataFrame] = []
-    passes = 0
-    while True:  # every pass but the last removes rows
+    counts = priced.where("asset_type IS NOT NULL AND asset_value IS NOT NULL").groupBy("asset_type", "asset_value").agg(
+        F.count("*").alias("times")
+    )
+    ranked = running_sum(counts, "asset_type", ["asset_value"], "times", running="rank")
+    values = materialize(
+        ranked.select("asset_type", F.col("asset_value").cast("double").alias("value"), "times", F.col("rank").cast("long").alias("rank")),
+        "ranked_values",
+    )
+
+    def present(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("asset_type").agg(
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.min(F.col("rank") - F.col("times")).alias("before"),
+            F.sum("times").alias("rows"),
+        )
+
+    active, settled, passes = materialize(present(values), "present_values"), [], 0
+    while active.count():  # every pass but the last removes rows
         passes += 1
-        stats = group_dispersion(active, TYPE, "asset_value", distinct_bound=bound)
-        kept = materialize(drop_group_outliers(active, TYPE, "asset_value", stats=stats), f"outlier_pass_{passes}")
-        before = active.groupBy("asset_type").agg(F.count(F.lit(1)).alias("__before"))
-        after = kept.groupBy("asset_type").agg(F.count(F.lit(1)).alias("__after"))
-        changed = (
-            before.where(F.col("asset_type").isNotNull())
-            .join(after, "asset_type", "left")
-            .where(F.coalesce(F.col("__after"), F.lit(0)) < F.col("__before"))
-            .select("asset_type")
+        rows = values.join(active, "asset_type").where("value BETWEEN lowest AND highest")
+        q = rows.groupBy("asset_type").agg(_quartile(0.25).alias("q1"), _quartile(0.75).alias("q3"), F.first("rows").alias("rows_before"))
+        iqr = F.col("q3") - F.col("q1")
+        fences = q.select(
+            "asset_type", "rows_before", F.greatest(F.lit(0.0), F.col("q1") - 1.5 * iqr).alias("lower"), (F.col("q3") + 1.5 * iqr).alias("upper")
         )
-        # Written once: the next pass's rows and this pass's settled rows both
-        # read it, and it keeps each pass's lineage to two stored tables.
-        changed = materialize(changed, f"outlier_changed_{passes}")
-        if changed.count() == 0:
-            settled.append(kept)
-            break
-        settled.append(kept.join(changed, "asset_type", "left_anti"))
-        active = kept.join(changed, "asset_type", "left_semi")
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("passes", F.lit(passes).cast("int"))
+        fences = materialize(fences, "fences")
+        left = present(rows.drop("lowest", "highest", "before", "rows").join(fences, "asset_type").where("value BETWEEN lower AND upper"))
+        left = materialize(left.join(fences.select("asset_type", "rows_before"), "asset_type"), "present_values")
+        settled.append(left.where("rows = rows_before").select("asset_type", "lowest", "highest"))
+        active = left.where("rows < rows_before").drop("rows_before")
+    return reduce(DataFrame.unionByName, settled, active.select("asset_type", "lowest", "highest")), max(passes, 1)
+
+
+def iterative_outlier_removal_df(priced: DataFrame) -> DataFrame:
+    """Repeat per-type fence removal until a pass removes nothing; ``passes`` counts that last pass too.
+
+    The rows are read twice, to count their values and to keep those between the final fences.
+    """
+    priced = materialize(priced, "priced_assets")
+    fences, passes = stable_fences(priced)
+    value = F.col("asset_value").cast("double")
+    kept = priced.join(materialize(fences, "final_fences"), "asset_type").where(value.between(F.col("lowest"), F.col("highest")))
+    return kept.select(*priced.columns, F.lit(passes).cast("int").alias("passes"))
 
 
 def iterative_outlier_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,19 +30,26 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_candidates_df(read_candidates(spark, folder))
 
 
+def _one_row(figures: DataFrame, *counts: str) -> DataFrame:
+    """Whole-column figures; a table without values gives a row of NULL figures and zero ``counts``."""
+    one = figures.sparkSession.range(1)
+    return one.join(F.broadcast(figures), F.lit(True), "left").drop("id").fillna(0, list(counts))
+
+
 def age_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-column age quartiles, fences and outlier counts behind the age cap."""
     ages = candidates_before_age_cap(read_candidates(spark, folder))
     stats = group_dispersion(ages, [], "age", distinct_bound=AGE_DISTINCT_BOUND)
-    return group_outlier_counts(ages, [], "age", stats=stats).select(
+    figures = group_outlier_counts(ages, [], "age", stats=stats).select(
         "q1", "median", "q3", "stddev", "iqr", "lower_bound", "upper_bound", "lower_outliers", "upper_outliers"
     )
+    return _one_row(figures, "lower_outliers", "upper_outliers")
 
 
 def age_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures of parsed ages before the plausibility filter and the cap."""
     ages = candidates_with_age(read_candidates(spark, folder)).where(F.col("age").isNotNull())
-    return box_stats(ages, [], "age", distinct_bound=AGE_DISTINCT_BOUND).select(
+    figures = box_stats(ages, [], "age", distinct_bound=AGE_DISTINCT_BOUND).select(
         F.col("n").cast("bigint").alias("n"),
         "q1",
         "median",
@@ -52,6 +59,7 @@ def age_box_stats(spark: SparkSession, folder: str) -> DataFrame:
         "outliers",
         F.col("max_value").alias("max_age"),
     )
+    return _one_row(figures, "n", "outliers")
 
 
 def age_histogram(spark: SparkSession, folder: str, width: float = 10.0) -> DataFrame:

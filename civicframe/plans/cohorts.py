@@ -158,16 +158,14 @@ def state_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unit_competition(spark: SparkSession, folder: str) -> DataFrame:
+def competition(candidates: DataFrame, seats: DataFrame) -> DataFrame:
     """Per municipality and election: council seats, candidates and candidates per seat.
 
     Pairs whose seat rows disagree (more than one distinct seat count, NULL
     being a value) are left out.
     """
-    cands = clean_candidates(spark, folder).groupBy("unit_id", "election_id").agg(
-        F.count(F.lit(1)).alias("candidates")
-    )
-    seats = clean_seats(spark, folder).groupBy("unit_id", "election_id").agg(
+    cands = candidates.groupBy("unit_id", "election_id").agg(F.count(F.lit(1)).alias("candidates"))
+    seats = seats.groupBy("unit_id", "election_id").agg(
         (F.count_distinct("seats") + F.max(F.col("seats").isNull().cast("int"))).alias("__values"),
         F.max("seats").alias("seats"),
     )
@@ -185,6 +183,11 @@ def unit_competition(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unit_competition(spark: SparkSession, folder: str) -> DataFrame:
+    """``competition`` of the cleaned candidates for the council seats."""
+    return competition(clean_candidates(spark, folder), clean_seats(spark, folder))
+
+
 def rate_wealth_points(spark: SparkSession, folder: str) -> DataFrame:
     """Scatter points of median wealth against elected rate per incumbency, merged and counted."""
     out = xy_points(materialized_cohorts(spark, folder), "median_wealth", "elected_rate", "incumbent", "cohorts")

@@ -112,17 +112,20 @@ def candidates_with_age(
     genders: Sequence[str] = KEPT_GENDERS,
     excluded_education: Sequence[str] = EXCLUDED_EDUCATION,
     excluded_races: Sequence[str] = EXCLUDED_RACES,
+    strict: bool = False,
 ) -> DataFrame:
     """Scoped filings after the small-group filters and recodes, with the parsed age.
 
     Rows without a birth date are gone; ``age`` is NULL when the date does not
-    parse. No plausibility filter has been applied yet.
+    parse, or an error if ``strict``. No plausibility filter has been applied yet.
     """
     df = candidate_ages(filings).where(
         F.col("gender").isin(list(genders))
         & ~F.col("education").isin(list(excluded_education))
         & ~F.col("race").isin(list(excluded_races))
     )
+    if strict:
+        df = df.withColumn("age", age_in_year("birth_date", AGE_YEAR, strict=True).cast("double"))
     df = df.withColumn("marital_raw", F.col("marital_status"))
     df = df.withColumn("marital_status", merge_marital_status("marital_status"))
     return df.withColumn("incumbent", incumbent_flag("occupation"))
@@ -144,6 +147,7 @@ def clean_candidates_df(
     excluded_education: Sequence[str] = EXCLUDED_EDUCATION,
     excluded_races: Sequence[str] = EXCLUDED_RACES,
     extra_columns: Sequence[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
     """Raw filings → one cleaned row per first-round councillor candidacy.
 
@@ -152,8 +156,9 @@ def clean_candidates_df(
     only, fence computed before outcome filtering), bands the capped age and
     turns the outcome into an elected flag. ``extra_columns`` appends working
     columns such as ``marital_raw`` (the label before the merge) or ``outcome``.
+    ``strict`` stops at unreadable birth dates instead of dropping their rows.
     """
-    df = candidates_before_age_cap(filings, genders, excluded_education, excluded_races)
+    df = candidates_before_age_cap(filings, genders, excluded_education, excluded_races, strict=strict)
     # Read twice, for the fence and for the rows; stored, the filings are scanned and de-duplicated once.
     df = materialize(df, "candidates_before_cap")
     fence = age_fence(df).select(F.col("upper_bound").alias("__age_cap"))
@@ -182,24 +187,29 @@ def clean_candidates_df(
     )
 
 
-def priced_assets_df(assets: DataFrame) -> DataFrame:
-    """Ordinary-election assets with a parsed value above zero, exact repeats collapsed.
-
-    These are the rows the asset fences are computed over.
-    """
+def valued_assets_df(assets: DataFrame) -> DataFrame:
+    """Ordinary-election assets with a value text, exact repeats collapsed, in the export's own columns."""
     scoped = assets.where(
         (trimmed_int("CD_TIPO_ELEICAO") == ORDINARY_ELECTION_TYPE)
         & F.col("VR_BEM_CANDIDATO").isNotNull()
         & (F.col("VR_BEM_CANDIDATO") != "")
     )
     cols = ["CD_ELEICAO", "SG_UE", "DS_TIPO_BEM_CANDIDATO", "VR_BEM_CANDIDATO"]
-    deduped = collapse_copies(scoped, ASSETS, cols)
-    parsed = deduped.select(
+    return collapse_copies(scoped, ASSETS, cols)
+
+
+def priced_assets_df(assets: DataFrame, strict: bool = False) -> DataFrame:
+    """Ordinary-election assets with a parsed value above zero, exact repeats collapsed.
+
+    These are the rows the asset fences are computed over. ``strict`` stops at
+    unreadable values instead of dropping their rows.
+    """
+    parsed = valued_assets_df(assets).select(
         F.col("CD_ELEICAO").alias("election_id"),
         F.col("SG_UE").alias("unit_id"),
         F.col("SQ_CANDIDATO").cast("bigint").alias("candidate_id"),
         F.col("DS_TIPO_BEM_CANDIDATO").alias("asset_type"),
-        decimal_comma("VR_BEM_CANDIDATO").alias("asset_value"),
+        decimal_comma("VR_BEM_CANDIDATO", strict=strict).alias("asset_value"),
         F.col("NR_ORDEM_BEM_CANDIDATO").alias("asset_order_text"),
         F.col("DT_ULT_ATUAL_BEM_CANDIDATO").alias("updated_date"),
         F.col("HH_ULT_ATUAL_BEM_CANDIDATO").alias("updated_time"),
@@ -210,15 +220,15 @@ def priced_assets_df(assets: DataFrame) -> DataFrame:
 ASSET_COLUMNS = ("election_id", "unit_id", "candidate_id", "asset_type", "asset_value")
 
 
-def clean_assets_df(assets: DataFrame, stored: bool = True) -> DataFrame:
+def clean_assets_df(assets: DataFrame, stored: bool = True, strict: bool = False) -> DataFrame:
     """Priced assets without per-type outliers (zero-floored fences, fences kept).
 
     The fence step reads the priced assets three times (measuring the
     groups, ranking values, filtering rows); with ``stored`` the narrow
     priced table is written once so the raw scan and the repeat-collapsing
-    shuffle run once.
+    shuffle run once. ``strict`` stops at unreadable values.
     """
-    priced = priced_assets_df(assets).select(*ASSET_COLUMNS)
+    priced = priced_assets_df(assets, strict).select(*ASSET_COLUMNS)
     if stored:
         priced = materialize(priced, "priced_assets")
     return drop_group_outliers(priced, ["asset_type"], "asset_value")

@@ -97,8 +97,16 @@ def merge_stream(rows: DataFrame, out_dir: str, name: str, merge: Callable[[Data
     return current_table(rows.sparkSession, out_dir, rows)
 
 
-def _job_dir(spark: SparkSession, job: str, source: str) -> str:
-    return work_dir(spark, job, hashlib.md5(source.encode("utf-8")).hexdigest()[:12])
+def _job_dir(spark: SparkSession, job: str, folder: str, name: str) -> str:
+    """Where a job over one export keeps its progress.
+
+    An export that is a single file can be replaced under the same name; its
+    size and time then lead to another folder. New files in a folder are more input.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    version = f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else ""
+    return work_dir(spark, job, hashlib.md5(f"{path.toString()} {version}".encode()).hexdigest()[:12])
 
 
 def asset_upsert_stream(spark: SparkSession, source: str, out_dir: str, schema_from: str | None = None,
@@ -149,19 +157,19 @@ def asset_wealth_stream(spark: SparkSession, source: str, out_dir: str, schema_f
 def asset_stream_wealth(spark: SparkSession, folder: str) -> DataFrame:
     """Running wealth per candidate and municipality from the asset export read as a stream."""
     source = stream_path(folder, ASSETS)
-    return asset_wealth_stream(spark, source, _job_dir(spark, "asset_stream_wealth", source))
+    return asset_wealth_stream(spark, source, _job_dir(spark, "asset_stream_wealth", folder, ASSETS))
 
 
 def asset_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current-asset table maintained from the asset export read as a stream."""
     source = stream_path(folder, ASSETS)
-    return asset_upsert_stream(spark, source, _job_dir(spark, "asset_stream_upsert", source))
+    return asset_upsert_stream(spark, source, _job_dir(spark, "asset_stream_upsert", folder, ASSETS))
 
 
 def candidate_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current candidate table maintained from the filing export read as a stream."""
     source = stream_path(folder, CANDIDATES)
-    return candidate_upsert_stream(spark, source, _job_dir(spark, "candidate_stream_upsert", source))
+    return candidate_upsert_stream(spark, source, _job_dir(spark, "candidate_stream_upsert", folder, CANDIDATES))
 
 
 # Reference SQL (DuckDB): the final tables equal these batch statements.

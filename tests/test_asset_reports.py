@@ -1,3 +1,6 @@
+from decimal import Decimal
+
+import numpy as np
 import pytest
 
 from civicframe.plans import assets as a
@@ -21,15 +24,31 @@ def test_asset_report_matches_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
-def test_iterative_removal_is_fixed_point(spark, sf001):
-    from civicframe.operators.outliers import drop_group_outliers
+def remove_until_stable(rows):
+    """Surviving ``(type, value)`` rows and the number of passes, one pass after the other."""
+    passes = 0
+    while True:
+        passes += 1
+        kept = []
+        for kind in {t for t, _ in rows}:
+            values = sorted(float(v) for t, v in rows if t == kind)
+            q1, q3 = np.quantile(values, [0.25, 0.75])
+            low, high = max(0.0, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)
+            kept += [(t, v) for t, v in rows if t == kind and low <= float(v) <= high]
+        if len(kept) == len(rows):
+            return sorted(kept), passes
+        rows = kept
+
 
-    out = a.iterative_outlier_removal(spark, sf001)
-    passes = {r[0] for r in out.select("passes").distinct().collect()}
-    assert len(passes) == 1 and passes.pop() >= 1
-    rows = out.drop("passes")
-    again = drop_group_outliers(rows, ["asset_type"], "asset_value")
-    assert again.count() == rows.count()
+def test_iterative_removal_equals_repeated_passes(spark, sf001):
+    priced = a._priced(spark, sf001).select("asset_type", "asset_value")
+    skewed = [("a", Decimal(2) ** n) for n in range(30)] * 3 + [("b", Decimal(5))] * 9 + [("b", Decimal(6)), ("c", Decimal(1))]
+    for table in (priced, spark.createDataFrame(skewed, priced.schema)):
+        kept, passes = remove_until_stable([tuple(r) for r in table.collect()])
+        out = a.iterative_outlier_removal_df(table).collect()
+        assert sorted((r.asset_type, r.asset_value) for r in out) == kept
+        assert {r.passes for r in out} == {passes}
+    assert a.iterative_outlier_removal_df(priced.limit(0)).collect() == []
 
 
 def test_approx_quartiles_within_rank_bound(spark, sf001):
