@@ -22,16 +22,24 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicframe.llm.blocks import text_blocks
+
 MARK = "▁"
-#: Words after which a Python worker starts a new memory; it keeps the last full one, so frequent words stay.
-KNOWN_WORDS = 250_000
+#: Letters after which a Python worker starts a new memory; it keeps the last full one, so frequent words stay.
+KNOWN_LETTERS = 6_000_000
+#: What a known word takes beside its letters.
+WORD_OVERHEAD = 16
+#: Bytes of text whose words are told apart in one step.
+STEP_BYTES = 1 << 23
 _LETTER, _STOP = "a-zA-Zß-öø-ÿ", ".,;:!?\n"
-# Words begin at marks, and at a stop that follows a letter if no piece joins those two.
-_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-_WORD_OR_STOP = re.compile(f"(?:{MARK}+|[{_STOP}])(?:[^{MARK}{_STOP}]+|(?<![{_LETTER}])[{_STOP}])*")
+_IS_STOP = np.isin(np.arange(256), list(_STOP.encode()))
+_ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+# Second bytes of the other letters, which all begin with the byte C3.
+_LATIN_LETTER = np.isin(np.arange(256), [chr(c).encode()[1] for c in (*range(0xDF, 0xF7), *range(0xF8, 0x100))])
 _UNKNOWN = -1  # state after a character without a piece; its bytes are written
 
 
@@ -53,9 +61,10 @@ class PieceCodec:
         for byte, i in enumerate(self.byte_ids):
             self.plain[i] = bytes([byte])
         joined = re.compile(f"[{_LETTER}][{_STOP}]")
-        self.words = (_WORD if any(map(joined.search, self.ids)) else _WORD_OR_STOP).findall
+        self.stops_join = any(map(joined.search, self.ids))
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.letters = 0
         self.ends = lru_cache(None)(self._ends)  # one entry per piece at most
         self.apart = lru_cache(1 << 19)(self._apart)
 
@@ -113,6 +122,7 @@ class PieceCodec:
         # Per prefix its state, and the open parts at its end: the state before each and the letters that can continue it.
         states, open_parts, before = [_UNKNOWN], [[]], ""
         first, apart = self.first_letters, self.apart
+        add_state, add_open = states.append, open_parts.append
         for word in sorted(words):
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
@@ -128,8 +138,8 @@ class PieceCodec:
                             still_open.append((left, letters))
                         if state == _UNKNOWN and piece >= 0 and apart(left, piece):
                             state = piece
-                states.append(state)
-                open_parts.append(still_open)
+                add_state(state)
+                add_open(still_open)
             before, end, found = word, len(word), []
             while end:
                 piece = states[end]
@@ -141,17 +151,53 @@ class PieceCodec:
                     end -= len(self.pieces[piece])
             yield word, array("i", found[::-1]).tobytes()
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes | None]:
-        """The ids of each text. An empty text has none; NULL stays NULL."""
-        split = [None if t is None else self.words(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.older, self.known = self.known, {}
-        fresh = set().union(*filter(None, split)).difference(self.known)
+    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Words begin with texts and marks, and at a stop that follows a letter if no piece joins those two."""
+        mark = np.zeros(len(data) + 3, bool)
+        mark[3:-2] = (data[:-2] == 0xE2) & (data[1:-1] == 0x96) & (data[2:] == 0x81)
+        starts = mark[3:] & ~mark[:-3]
+        if not self.stops_join:
+            letter = _ASCII_LETTER[data]
+            letter[1:] |= (data[:-1] == 0xC3) & _LATIN_LETTER[data[1:]]
+            starts[1:] |= _IS_STOP[data[1:]] & letter[:-1]
+        starts[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(starts)
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of distinct words, from memory where they are known."""
+        if self.letters > KNOWN_LETTERS:
+            self.older, self.known, self.letters = self.known, {}, 0
+        fresh = set(words).difference(self.known)
         again = fresh & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
         self.known.update(self.encode_words(fresh - again))
-        for words in split:
-            yield None if words is None else b"".join(map(self.known.__getitem__, words))
+        self.letters += sum(map(len, fresh)) + WORD_OVERHEAD * len(fresh)
+        return map(self.known.__getitem__, words)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. An empty text has none; NULL stays NULL."""
+        space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
+        marked = pc.replace_substring(pc.binary_join_element_wise(space, texts.cast(pa.large_string()), nothing), " ", MARK)
+        lengths, parts = [], [np.zeros(0, np.int32)]
+        for data, offsets in text_blocks(marked, STEP_BYTES):
+            starts = self._word_starts(data, offsets)
+            bounds = pa.py_buffer(np.append(starts, len(data)))
+            words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
+            ids = list(self._word_ids(words.dictionary.to_pylist()))
+            ends = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype(np.int64)
+            every = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32))).take(words.indices)
+            # Ids before each text: those before its first word.
+            before = np.append(0, np.cumsum(np.diff(ends)[words.indices.to_numpy()]))
+            lengths.append(np.diff(before[np.searchsorted(starts, offsets)]))
+            parts.append(every.flatten().to_numpy())
+        lengths = np.concatenate([np.zeros(0, np.int64), *lengths])
+        ids = np.concatenate(parts)
+        # An empty text got a mark like any other.
+        empty = pc.equal(pc.binary_length(texts), 0).fill_null(False).to_numpy(zero_copy_only=False)
+        if empty.any():
+            ids, lengths = ids[np.repeat(~empty, lengths)], np.where(empty, 0, lengths)
+        ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=texts.is_null())
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids. Control pieces write nothing; bytes that are no UTF-8 become U+FFFD."""
@@ -166,16 +212,14 @@ def codec(model_file: str) -> PieceCodec:
 
 
 def encoded(text: Column, model_file: str) -> Column:
-    """Piece ids of a text column; the model file must exist on every machine."""
+    """Piece ids of a text column; the model file must exist on every machine.
+
+    NULL stays NULL, and an empty text has no ids.
+    """
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = []
-        for lo in range(0, len(texts), 1000):
-            found += codec(model_file).encode(texts[lo : lo + 1000].to_pylist())
-        ends = np.cumsum([0, *(len(x or b"") // 4 for x in found)]).astype(np.int32)
-        ids = pa.array(np.frombuffer(b"".join(x or b"" for x in found), np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends), ids, mask=pa.array([x is None for x in found], pa.bool_()))
+        return codec(model_file).encode(texts)
 
     return encode(text)
 
