@@ -110,14 +110,20 @@ def feature_model_reuse(spark: SparkSession, folder: str, model_dir: str | None
     return vector_slots(reloaded.transform(again), KEYS, "features_scaled")
 
 
-def training_sets_df(cohorts: DataFrame) -> tuple[DataFrame, DataFrame, object]:
+def training_sets_df(cohorts: DataFrame, fit_on: str = "train") -> tuple[DataFrame, DataFrame, object]:
     """Split, fit the encoder on training rows only, and add ``features_scaled`` to both sides.
 
     Every cohort is in one of the two. A missing label, or one unseen in
     training, gives a block of zeros, and a missing number gives NaN.
+
+    ``fit_on="all"`` instead fits it on the test rows too and leaves out
+    cohorts with a missing value; the vectors are those of ``feature_encoding``.
     """
-    train, test = split_tables(encoder_input(cohorts), KEYS, TEST_RATIO, SPLIT_SEED)
-    model = cohort_encoder(handle_invalid="keep").fit(train)
+    if fit_on not in ("train", "all"):
+        raise ValueError("fit_on must be 'train' or 'all'")
+    data = encoder_input(cohorts if fit_on == "train" else complete_cohorts(cohorts))
+    train, test = split_tables(data, KEYS, TEST_RATIO, SPLIT_SEED)
+    model = cohort_encoder(handle_invalid="keep").fit(train) if fit_on == "train" else cohort_encoder().fit(data)
     cols = [*cohorts.columns, "features_scaled"]
     return model.transform(train).select(*cols), model.transform(test).select(*cols), model
 

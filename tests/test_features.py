@@ -114,3 +114,11 @@ def test_encoder_keeps_missing_and_unseen_values(spark):
     test = spark.createDataFrame([(5, "new", 1.0)], schema)
     found = model.transform(train.union(test)).select("id", f.vector_to_list("features_scaled").alias("v")).collect()
     assert {r.id: r.v for r in found} == {1: [1, 0, 0], 2: [1, 0, 1], 3: [0, 1, None], 4: [0, 0, 0.5], 5: [0, 0, 0.25]}
+
+
+def test_encoder_fitted_on_all_cohorts_gives_the_same_vectors(spark, odd):
+    train, test, _ = f.training_sets_df(f.materialized_cohorts(spark, odd), fit_on="all")
+    both = train.unionByName(test).select(*f.KEYS, f.vector_to_list("features_scaled").alias("v"))
+    data = f.encoder_input(f.complete_cohorts(f.materialized_cohorts(spark, odd)))
+    whole = f.cohort_encoder().fit(data).transform(data).select(*f.KEYS, f.vector_to_list("features_scaled").alias("v"))
+    assert sorted(map(str, both.collect())) == sorted(map(str, whole.collect()))

@@ -12,6 +12,7 @@ from civicframe.functions import (
     outcome_flag,
     parse_decimal_comma,
 )
+from civicframe.operators import outliers
 from civicframe.operators.aggregates import correlation_by_cohort, describe_numeric, value_proportions
 from civicframe.operators.distributions import (
     density_curve,
@@ -200,3 +201,20 @@ def test_density_curve_matches_a_direct_sum(spark):
 def test_describe_numeric_of_no_rows(spark):
     empty = spark.createDataFrame([], "a int, b double")
     assert sorted(map(tuple, describe_numeric(empty, ["a", "b"]).collect())) == [(c, 0, None, None, None, None) for c in "ab"]
+
+
+@pytest.mark.parametrize("treat", [outliers.cap_group_outliers, outliers.median_group_outliers])
+def test_treatments_keep_groups_without_values(spark, treat):
+    rows = [("a", 1.0), ("a", None), ("b", None), ("b", None), (None, 3.0)]
+    table = spark.createDataFrame(rows, "g string, v double")
+    assert sorted(map(str, treat(table, ["g"], "v").collect())) == sorted(map(str, table.where("g IS NOT NULL").collect()))
+
+
+@pytest.mark.parametrize("median", [False, True])
+def test_whole_column_treatment(spark, median):
+    table = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 100]] + [(None,)], "v double")
+    treated = [r.v for r in outliers.replace_global_outliers(table, "v", use_median=median).collect()]
+    assert sorted(v for v in treated if v is not None) == sorted([1.0, 2.0, 3.0, 4.0, 3.0 if median else 7.0])
+    assert treated.count(None) == 1
+    empty = table.where("v IS NULL")
+    assert outliers.replace_global_outliers(empty, "v", use_median=median).collect() == empty.collect()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from civicframe.operators.distributions import histogram_auto, histogram_by_cohort, histogram_fixed_bins, histogram_fixed_width
 from civicframe.plans import assets, candidates, cohorts, election, quality, snapshots, wealth
 from civicframe.sources.tables import read_candidates
 
@@ -42,3 +43,21 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     read = {f.split(":")[0] for f in schema.split(",")}
     assert read == {"CD_CARGO", "CD_ELEICAO", "SG_UE", "DS_CARGO", "QT_VAGA"}
+
+
+def test_histograms_never_pair_up_all_rows(spark):
+    # A limit that the values exceed and the bin ranges don't.
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2kb")
+    try:
+        values = spark.range(100_000).selectExpr("id * id AS value", "cast(id % 3 AS string) AS race")
+        for histogram in (
+            histogram_fixed_bins(values, "value", 10),
+            histogram_fixed_width(values, "value", 1e9),
+            histogram_auto(values, "value"),
+            histogram_by_cohort(values, "value", "race", 10),
+        ):
+            assert "CartesianProduct" not in _plan(histogram)
+            assert sum(r["count"] for r in histogram.collect()) == 100_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

@@ -103,3 +103,16 @@ def test_batch_merges_continue_a_current_table(spark, odd, sf001, tmp_path):
     keys = [c for c in s.CANDIDATE_KEY]
     want = first.select(*keys).union(s.candidate_latest_snapshot(spark, sf001).select(*keys)).distinct()
     assert both.count() == want.count() and first.count() == before
+
+
+def test_replaced_export_is_read_anew(spark, odd, tmp_path):
+    source = os.path.join(odd, "asset_declarations.parquet")
+    target = str(tmp_path / "asset_declarations.parquet")
+    pd.read_parquet(source).head(300).to_parquet(target)
+    first = u.asset_stream_upsert(spark, str(tmp_path))
+    before = first.count()
+    shutil.copy(source, target)
+    spark.catalog.refreshByPath(target)
+    again = u.asset_stream_upsert(spark, str(tmp_path))
+    assert_same(again, odd, s.ASSET_LATEST_VERSION_SQL)
+    assert 0 < first.count() == before < again.count()
