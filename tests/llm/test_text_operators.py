@@ -80,8 +80,19 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), component[r.doc_id], component[r.doc_id] == r.doc_id)
 
 
-def test_near_duplicates_across_blocks(spark, monkeypatch):
+def test_texts_from_shared_sentences_are_not_grouped(spark):
+    draw = random.Random(8)
+    sentences = [" ".join(words(1000 + i, 9)) for i in range(80)]
+    texts = [" ".join(draw.sample(sentences, 10)) for _ in range(900)]
+    table = near_dedup.signature_table(frame(spark, texts)).withColumnRenamed("doc_id", "node")
+    assert near_dedup.postings(table).groupBy("value").count().where("count > 1").count() > 0
+    assert near_dedup.meetings(table).count() == 0
+
+
+@pytest.mark.parametrize("posted", [8, 1 << 15])
+def test_near_duplicates_across_blocks(spark, monkeypatch, posted):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 600)
+    monkeypatch.setattr(near_dedup, "POSTED_SETS", posted)
     base = words(1, 120)
     texts = [" ".join([*base[:i], f"own{i}", *base[i + 1 :]]) for i in range(40)]
     assert {r.component_id for r in near_dedup.near_duplicates(frame(spark, texts)).collect()} == {0}
