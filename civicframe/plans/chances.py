@@ -9,8 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicframe.operators.ordering import running_sum
 from civicframe.plans.cohorts import competition
-from civicframe.plans.election import clean_candidates, clean_seats, materialized_candidacies
+from civicframe.plans.election import CANDIDACY_TABLE_SQL, clean_candidates, clean_seats, materialized_candidacies
 from civicframe.session import materialize
 
 TRAITS = ("gender", "education", "marital_status", "race", "age_band", "incumbent")
@@ -39,6 +40,37 @@ def chance_lift_by_trait(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("lift", F.col("elected") / F.col("expected"))
 
 
+def richer_winners(candidacies: DataFrame) -> DataFrame:
+    """Per municipality and incumbency, in how many pairs of a winner and a loser the winner is richer.
+
+    Pairs are counted, not built: a running count of losers in order of wealth
+    tells how many are poorer than each winner. It runs over the whole table, so a
+    municipality of any size is spread over many tasks, and every group
+    subtracts the losers that were counted before it. Candidacies without an
+    outcome take no part, and groups without a pair have no row.
+    """
+    levels = candidacies.where("elected IS NOT NULL").groupBy("unit_id", "incumbent", "wealth").agg(
+        F.count_if("elected").alias("winners"), F.count_if(~F.col("elected")).alias("losers")
+    )
+    ranked = running_sum(levels, "unit_id", ["incumbent", "wealth"], "losers")
+    ranked = ranked.withColumn("before", F.col("running_total") - F.col("losers"))
+    groups = ranked.groupBy("unit_id", "incumbent").agg(
+        (F.sum("winners") * F.sum("losers")).alias("pairs"),
+        (F.sum(F.col("winners") * F.col("before")) - F.sum("winners") * F.min("before")).alias("richer"),
+        F.sum(F.col("winners") * F.col("losers")).alias("equal"),
+    )
+    return groups.where("pairs > 0").withColumn("richer_share", (F.col("richer") + F.col("equal") / 2) / F.col("pairs"))
+
+
+def richer_winner_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a winner declared more wealth than a loser of the same municipality.
+
+    Sitting councillors and others are compared among themselves. A share of one
+    half means that wealth makes no difference.
+    """
+    return richer_winners(materialized_candidacies(spark, folder))
+
+
 def election_odds(candidacies: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Factor on the odds of winning for every label, one more seat and tenfold wealth.
 
@@ -66,3 +98,17 @@ def election_odds(candidacies: DataFrame, penalty: float = PENALTY) -> DataFrame
 def election_odds_model(spark: SparkSession, folder: str) -> DataFrame:
     """``election_odds`` of the candidacy table."""
     return election_odds(materialized_candidacies(spark, folder))
+
+
+# Reference SQL (DuckDB).
+
+RICHER_WINNER_SHARE_SQL = f"""
+WITH c AS ({CANDIDACY_TABLE_SQL})
+SELECT w.unit_id, w.incumbent, count(*) AS pairs,
+       count(*) FILTER (w.wealth > l.wealth) AS richer,
+       count(*) FILTER (w.wealth = l.wealth) AS equal,
+       (count(*) FILTER (w.wealth > l.wealth) + count(*) FILTER (w.wealth = l.wealth) / 2) / count(*) AS richer_share
+FROM c w JOIN c l ON w.unit_id = l.unit_id AND w.incumbent = l.incumbent
+WHERE w.elected AND NOT l.elected
+GROUP BY ALL
+"""

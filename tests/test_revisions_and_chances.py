@@ -14,6 +14,7 @@ from civicframe.functions import age_in_year, decimal_comma, parse_decimal_comma
 from civicframe.plans import chances, election, funnel, revisions
 from civicframe.plans.cohorts import unit_competition
 from civicframe.sources.tables import read_assets, read_candidates
+from tests.oracle import assert_same
 
 
 def stamp(date, time):
@@ -175,3 +176,17 @@ def test_odds_agree_with_newton_steps(spark):
     counts = {(f.factor, f.label): f.candidacies for f in found}
     assert counts["seats", None] == counts["wealth", None] == counts["gender", "FEMININO"] == 400
     assert counts["race", "PARDA"] == sum(r[3] == "PARDA" for r in rows)
+
+
+def test_richer_winners_equal_comparing_all_pairs(spark, odd, sf001):
+    for folder in (odd, sf001):
+        assert_same(chances.richer_winner_share(spark, folder), folder, chances.RICHER_WINNER_SHARE_SQL)
+
+
+def test_richer_winners_with_ties_and_one_sided_groups(spark):
+    rows = [("a", True, 5, True), ("a", True, 5, False), ("a", True, 1, False), ("a", True, 9, False), ("a", True, 9, None)]
+    rows += [("a", False, 2, False), ("b", False, 3, True), ("b", False, 3, True), ("b", False, 2, False), ("b", False, 3, False)]
+    table = spark.createDataFrame(rows, "unit_id string, incumbent boolean, wealth long, elected boolean")
+    found = {(r.unit_id, r.incumbent): (r.pairs, r.richer, r.equal, r.richer_share) for r in chances.richer_winners(table).collect()}
+    assert found == {("a", True): (3, 1, 1, 0.5), ("b", False): (4, 2, 2, 0.75)}
+    assert chances.richer_winners(table.where("false")).collect() == []
