@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.functions import age_in_year, trimmed_int
+from civicframe.functions import age_in_year, outcome_flag, trimmed_int
 from civicframe.functions.parsing import is_money
 from civicframe.plans.election import (
     AGE_YEAR,
+    CLEAN_CANDIDATES_SQL,
+    CLEAN_SEATS_SQL,
     COUNCILLOR_OFFICE,
     EXCLUDED_EDUCATION,
     EXCLUDED_RACES,
@@ -17,8 +21,10 @@ from civicframe.plans.election import (
     MAX_PLAUSIBLE_AGE,
     NULL_OUTCOME,
     ORDINARY_ELECTION_NAME,
+    WEALTH_PER_CANDIDATE_SQL,
     candidates_with_age,
     clean_seats,
+    councillor_scope,
     valued_assets_df,
     wealth_per_candidate,
 )
@@ -105,3 +111,60 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("before") - F.col("remaining")).alias("removed"),
         F.when(F.col("raw") > 0, F.col("remaining") / F.col("raw")).alias("kept_share"),
     )
+
+
+def council_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per municipality and election, how many elected councillors are left after cleaning and after the wealth join.
+
+    ``study_share`` relates those left to the council's seats. A candidate counts
+    once, however many filings they have. Councils with contradicting seat
+    numbers are left out; one without winners has its row.
+    """
+    clean = reduce(Column.__and__, [F.coalesce(passes, F.lit(False)) for passes in candidate_filters().values()])
+    won = F.coalesce(outcome_flag("DS_SIT_TOT_TURNO"), F.lit(False))
+    filings = councillor_scope(read_candidates(spark, folder)).select(
+        F.col("SG_UE").alias("unit_id"),
+        F.col("CD_ELEICAO").alias("election_id"),
+        F.col("SQ_CANDIDATO").cast("bigint").alias("candidate_id"),
+        won.alias("won"),
+        (won & clean).alias("cleaned"),
+    )
+    candidates = filings.groupBy("unit_id", "election_id", "candidate_id").agg(F.max("won").alias("won"), F.max("cleaned").alias("cleaned"))
+    wealthy = wealth_per_candidate(spark, folder).select("unit_id", "candidate_id", F.lit(True).alias("wealthy"))
+    known = F.col("candidate_id").isNotNull()
+    winners = candidates.join(wealthy, ["unit_id", "candidate_id"], "left").groupBy("unit_id", "election_id").agg(
+        F.count_if(known & F.col("won")).alias("winners"),
+        F.count_if(known & F.col("cleaned")).alias("cleaned_winners"),
+        F.count_if(F.col("cleaned") & F.col("wealthy")).alias("study_winners"),
+    )
+    seats = clean_seats(spark, folder).groupBy("unit_id", "election_id").agg(
+        F.min("seats").alias("seats"), F.max("seats").alias("most"), F.count("seats").alias("known"), F.count("*").alias("rows")
+    )
+    agreed = seats.where("seats <=> most AND known IN (0, rows)").select("unit_id", "election_id", "seats")
+    return agreed.join(winners, ["unit_id", "election_id"]).withColumn(
+        "study_share", F.when(F.col("seats") != 0, F.col("study_winners") / F.col("seats"))
+    )
+
+
+# Reference SQL (DuckDB).
+
+COUNCIL_COVERAGE_SQL = f"""
+WITH f AS (SELECT SG_UE AS unit_id, CD_ELEICAO AS election_id,
+                  CASE WHEN DS_SIT_TOT_TURNO IN ('ELEITO POR QP', 'ELEITO POR MÉDIA') THEN CAST(SQ_CANDIDATO AS BIGINT) END AS winner
+           FROM candidate_filings
+           WHERE TRY_CAST(trim(NR_TURNO) AS INTEGER) = 1
+             AND DS_ELEICAO = 'Eleições Municipais 2024' AND DS_CARGO = 'VEREADOR'),
+w AS (SELECT unit_id, election_id, count(DISTINCT winner) AS winners FROM f GROUP BY ALL),
+c AS (SELECT unit_id, election_id, candidate_id FROM ({CLEAN_CANDIDATES_SQL}) k WHERE elected),
+wealth AS (SELECT unit_id, candidate_id FROM ({WEALTH_PER_CANDIDATE_SQL}) v),
+n AS (SELECT unit_id, election_id, count(DISTINCT candidate_id) AS cleaned_winners,
+             count(DISTINCT candidate_id) FILTER ((unit_id, candidate_id) IN (SELECT (unit_id, candidate_id) FROM wealth)) AS study_winners
+      FROM c GROUP BY ALL),
+s AS (SELECT unit_id, election_id, any_value(seats) AS seats
+      FROM (SELECT DISTINCT unit_id, election_id, seats FROM ({CLEAN_SEATS_SQL}) d) e
+      GROUP BY ALL HAVING count(*) = 1)
+SELECT unit_id, election_id, seats, winners, coalesce(cleaned_winners, 0) AS cleaned_winners,
+       coalesce(study_winners, 0) AS study_winners,
+       CASE WHEN seats <> 0 THEN coalesce(study_winners, 0) / seats END AS study_share
+FROM s JOIN w USING (unit_id, election_id) LEFT JOIN n USING (unit_id, election_id)
+"""

@@ -190,3 +190,10 @@ def test_richer_winners_with_ties_and_one_sided_groups(spark):
     found = {(r.unit_id, r.incumbent): (r.pairs, r.richer, r.equal, r.richer_share) for r in chances.richer_winners(table).collect()}
     assert found == {("a", True): (3, 1, 1, 0.5), ("b", False): (4, 2, 2, 0.75)}
     assert chances.richer_winners(table.where("false")).collect() == []
+
+
+def test_council_coverage_equals_counting_winners(spark, odd, sf001):
+    for folder in (odd, sf001):
+        found = funnel.council_coverage(spark, folder)
+        assert_same(found, folder, funnel.COUNCIL_COVERAGE_SQL)
+    assert found.where("winners < cleaned_winners OR cleaned_winners < study_winners").count() == 0
