@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from civicframe.llm import chat, exact_dedup, licenses, near_dedup, packing, removal, sharding
@@ -52,6 +53,17 @@ def test_exact_duplicates_keep_one_of_rows_that_repeat_an_id(spark):
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "z"), (7, "x y")]
 
 
+def test_many_dropped_ids_are_not_held_by_the_driver(spark):
+    def kept(dropped):
+        docs = spark.range(2 * dropped).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+        return removal.without_rows(docs, docs.select("doc_id", (F.col("doc_id") % 2 == 0).alias("kept")))
+
+    few, many = kept(1000), kept(250_000)
+    assert "strategy=broadcast" in few._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" not in many._jdf.queryExecution().optimizedPlan().toString()
+    assert (few.count(), many.count(), many.where("doc_id % 2 = 1").count()) == (1000, 250_000, 0)
+
+
 def shingles(text, n=4):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(found[i : i + n]) for i in range(max(1, len(found) - n + 1))} if found else set()
